@@ -1,0 +1,14 @@
+WITH t AS (
+  SELECT p.player_id, COALESCE(SUM(s.mins_played), 0) AS minutes
+  FROM players p LEFT JOIN player_stats s ON p.player_id = s.player_id
+  GROUP BY p.player_id
+), c AS (
+  SELECT CAST(COUNT(*) FILTER (WHERE minutes > 300) AS BIGINT) AS o,
+         CAST(COUNT(*) FILTER (WHERE minutes <= 300) AS BIGINT) AS u,
+         CAST(COUNT(*) AS BIGINT) AS n
+  FROM t
+)
+SELECT o AS over300mins, u AS under300mins,
+       CASE WHEN n > 0 THEN CAST((o * 100 * 200 + n) // (2 * n) AS DOUBLE) / 100 END AS over300minspercentage,
+       CASE WHEN n > 0 THEN CAST((u * 100 * 200 + n) // (2 * n) AS DOUBLE) / 100 END AS under300minspercentage
+FROM c

@@ -1,0 +1,7 @@
+WITH m AS (
+  SELECT s.player_id, p.player_name, CAST(SUM(s.mins_played) AS BIGINT) AS totalminutes
+  FROM player_stats s JOIN players p ON s.player_id = p.player_id
+  GROUP BY s.player_id, p.player_name
+)
+SELECT player_name, totalminutes FROM m
+WHERE totalminutes = (SELECT MAX(totalminutes) FROM m)
