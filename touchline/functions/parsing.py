@@ -48,7 +48,7 @@ def parse_value(raw: Column, kind: str) -> Column:
     if kind == MONEY:
         return F.when(present & text.rlike(MONEY_PATTERN), text.try_cast(_TYPE_NAMES[kind]))
     if kind == DATE:
-        parsed = F.try_to_date(text, F.lit(DATE_FORMAT))
+        parsed = F.try_to_date(text, DATE_FORMAT)
         return F.when(present & text.rlike(DATE_PATTERN) & (F.year(parsed) >= 1), parsed)
     raise ValueError(f"unknown field kind {kind!r}")
 

@@ -7,14 +7,19 @@ of a second engine must give the same rows as the DataFrame plan.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 
+# ``{{name}}`` inside a statement stands for the statement ``name`` as a subquery.
+_INCLUDE = re.compile(r"\{\{(\w+)\}\}")
+
 
 def statement(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+    text = (SQL_DIR / f"{name}.sql").read_text()
+    return _INCLUDE.sub(lambda m: "(" + statement(m.group(1)).strip() + ")", text)
 
 
 def available() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    return {p.stem: statement(p.stem) for p in sorted(SQL_DIR.glob("*.sql"))}
