@@ -8,6 +8,9 @@ missing key, is quarantined instead of loaded.
 
 from __future__ import annotations
 
+import re
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,32 +30,45 @@ DATE_FORMAT = "yyyy-MM-dd"
 _TYPE_NAMES = {LONG: "bigint", INT: "int", MONEY: "decimal(18,2)"}
 
 
+# The same test as one anchored pattern, so a field costs one expression.
+MISSING_PATTERN = "^(" + "|".join(re.escape(t) for t in MISSING_TOKENS) + ")$"
+
+
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space (Unicode-aware)."""
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
-def is_present(raw: Column) -> Column:
-    """True when a raw field holds a value (not null, not a missing token)."""
-    return raw.isNotNull() & ~strip_ws(raw).isin(*MISSING_TOKENS)
+@dataclass(frozen=True)
+class ParsedField:
+    present: Column   # the field holds a value
+    value: Column     # typed value, null when missing or unparseable
+    bad: Column       # present but does not parse
 
 
-def parse_value(raw: Column, kind: str) -> Column:
-    """Typed value of a raw field; null when missing or unparseable."""
-    present = is_present(raw)
-    if kind == TEXT:
-        return F.when(present, raw)
+def parse_field(raw: Column, kind: str) -> ParsedField:
+    """Presence, typed value and parse failure of one raw text field."""
     text = strip_ws(raw)
+    present = raw.isNotNull() & ~text.rlike(MISSING_PATTERN)
+    if kind == TEXT:
+        return ParsedField(present, F.when(present, raw), F.lit(False))
     if kind in (LONG, INT):
-        return F.when(present & text.rlike(INTEGER_PATTERN), text.try_cast(_TYPE_NAMES[kind]))
-    if kind == MONEY:
-        return F.when(present & text.rlike(MONEY_PATTERN), text.try_cast(_TYPE_NAMES[kind]))
-    if kind == DATE:
+        value = F.when(present & text.rlike(INTEGER_PATTERN), text.try_cast(_TYPE_NAMES[kind]))
+    elif kind == MONEY:
+        value = F.when(present & text.rlike(MONEY_PATTERN), text.try_cast(_TYPE_NAMES[kind]))
+    elif kind == DATE:
         parsed = F.try_to_date(text, DATE_FORMAT)
-        return F.when(present & text.rlike(DATE_PATTERN) & (F.year(parsed) >= 1), parsed)
-    raise ValueError(f"unknown field kind {kind!r}")
+        value = F.when(present & text.rlike(DATE_PATTERN) & (F.year(parsed) >= 1), parsed)
+    else:
+        raise ValueError(f"unknown field kind {kind!r}")
+    return ParsedField(present, value, present & value.isNull())
+
 
+def is_present(raw: Column) -> Column:
+    """True when a raw field holds a value (not null, not a missing token)."""
+    return raw.isNotNull() & ~strip_ws(raw).rlike(MISSING_PATTERN)
 
-def is_bad(raw: Column, value: Column) -> Column:
-    """A present field whose parsed value is null does not parse."""
-    return is_present(raw) & value.isNull()
+
+def parse_value(raw: Column, kind: str) -> Column:
+    """Typed value of a raw field; null when missing or unparseable."""
+    return parse_field(raw, kind).value

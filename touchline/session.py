@@ -16,6 +16,9 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Skip Python call-site capture on every DataFrame call; plans with many
+    # expressions build several times faster.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from touchline.functions.parsing import is_bad, is_present, parse_value
+from touchline.functions.parsing import ParsedField, parse_field
 from touchline.schemas import ENTITIES, FEED_META, EntitySpec
 
 META = FEED_META.fieldNames()
@@ -30,12 +30,15 @@ def _raw(feed: DataFrame, header: str) -> Column:
     return F.lit(None).cast("string")
 
 
-def _line_ok(feed: DataFrame, spec: EntitySpec) -> Column:
-    key_field = next(f for f in spec.fields if f.column == spec.key)
-    ok = is_present(_raw(feed, key_field.header))
+def _parsed(feed: DataFrame, spec: EntitySpec) -> dict[str, ParsedField]:
+    return {f.column: parse_field(_raw(feed, f.header), f.kind) for f in spec.fields}
+
+
+def _line_ok(spec: EntitySpec, fields: dict[str, ParsedField]) -> Column:
+    ok = fields[spec.key].present
     for f in spec.fields:
-        raw = _raw(feed, f.header)
-        ok = ok & ~is_bad(raw, parse_value(raw, f.kind))
+        if f.kind != "text":
+            ok = ok & ~fields[f.column].bad
     return ok
 
 
@@ -45,11 +48,10 @@ def ingest(feed: DataFrame, spec: EntitySpec, keep_ts: bool = False) -> DataFram
     Repeated lines and repeated keys are all kept; ``snapshot_id`` and
     ``line_no`` pass through (and ``snapshot_ts`` when ``keep_ts``).
     """
+    fields = _parsed(feed, spec)
     meta = META if keep_ts else ["snapshot_id", "line_no"]
-    cols = [F.col(m) for m in meta] + [
-        parse_value(_raw(feed, f.header), f.kind).alias(f.column) for f in spec.fields
-    ]
-    return feed.filter(_line_ok(feed, spec)).select(*cols)
+    cols = [F.col(m) for m in meta] + [fields[f.column].value.alias(f.column) for f in spec.fields]
+    return feed.filter(_line_ok(spec, fields)).select(*cols)
 
 
 _PROBLEM = T.StructType([
@@ -65,17 +67,19 @@ def rejects(feed: DataFrame, spec: EntitySpec) -> DataFrame:
     ``bad value`` for a present field that does not parse, ``missing key`` for
     a missing key field.  A line appears here exactly when ``ingest`` drops it.
     """
+    fields = _parsed(feed, spec)
     problems = []
     for f in spec.fields:
-        raw = _raw(feed, f.header)
+        p = fields[f.column]
         if f.column == spec.key:
-            problem = (F.when(~is_present(raw), F.lit(MISSING_KEY))
-                       .when(is_bad(raw, parse_value(raw, f.kind)), F.lit(BAD_VALUE)))
+            problem = F.when(~p.present, F.lit(MISSING_KEY)).when(p.bad, F.lit(BAD_VALUE))
+        elif f.kind == "text":
+            continue
         else:
-            problem = F.when(is_bad(raw, parse_value(raw, f.kind)), F.lit(BAD_VALUE))
+            problem = F.when(p.bad, F.lit(BAD_VALUE))
         problems.append(F.when(problem.isNotNull(),
                                F.struct(F.lit(f.header).alias("column_name"),
-                                        raw.alias("raw_value"),
+                                        _raw(feed, f.header).alias("raw_value"),
                                         problem.alias("problem"))))
     found = F.filter(F.array(*problems), lambda p: p.isNotNull())
     return (feed.select("snapshot_id", "line_no", F.explode(found).alias("p"))
