@@ -1,6 +1,6 @@
 import pytest
 
-from touchline.plans import analytics, profile
+from touchline.plans import analytics, league, players, profile, transfers
 from touchline.plans.reference_sql import statement
 from tests.helpers import assert_same_rows, rows_of
 
@@ -15,6 +15,29 @@ JOBS = {
     "team_clean_sheets": analytics.team_clean_sheets_job,
     "player_totals": profile.player_totals_job,
     "country_history": profile.country_history_job,
+    "league_table": league.league_table_job,
+    "head_to_head": league.head_to_head_job,
+    "biggest_wins": league.biggest_wins_job,
+    "scoreline_frequency": league.scoreline_frequency_job,
+    "home_advantage_by_country": league.home_advantage_by_country_job,
+    "team_form_last5": league.team_form_last5_job,
+    "longest_unbeaten_run": league.longest_unbeaten_run_job,
+    "monthly_goal_trend": league.monthly_goal_trend_job,
+    "referee_discipline": league.referee_discipline_job,
+    "team_goal_record": league.team_goal_record_job,
+    "player_season_totals": players.player_season_totals_job,
+    "goals_per_90_leaders": players.goals_per_90_leaders_job,
+    "discipline_leaders": players.discipline_leaders_job,
+    "duplicate_appearances": players.duplicate_appearances_job,
+    "team_squad_value": players.team_squad_value_job,
+    "expiring_contracts": players.expiring_contracts_job,
+    "position_age_profile": players.position_age_profile_job,
+    "nationality_mix_by_team": players.nationality_mix_by_team_job,
+    "team_name_conflicts": players.team_name_conflicts_job,
+    "transfer_spend_by_team": transfers.transfer_spend_by_team_job,
+    "transfer_country_flows": transfers.transfer_country_flows_job,
+    "player_career_path": transfers.player_career_path_job,
+    "transfer_fee_rank_by_year": transfers.transfer_fee_rank_by_year_job,
 }
 
 
