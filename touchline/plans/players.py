@@ -157,3 +157,50 @@ def nationality_mix_by_team_job(spark: SparkSession, root: str) -> DataFrame:
 
 def team_name_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
     return team_name_conflicts(read_table(spark, root, "teams"))
+
+
+def approx_distinct_players_by_season(stats: DataFrame, matches: DataFrame) -> DataFrame:
+    """Estimated distinct players appearing in each season (HyperLogLog++, 1% error)."""
+    from touchline.operators.sketches import approx_distinct
+    s = with_season(stats.filter(F.col("player_id").isNotNull()), matches)
+    return approx_distinct(s, ["season"], "player_id", "approx_players")
+
+
+def approx_market_value_quantiles(players: DataFrame) -> DataFrame:
+    """Approximate median and 90th percentile of market value per exact position text."""
+    from touchline.operators.sketches import approx_quantiles
+    return approx_quantiles(players, ["position"], "market_value", [0.5, 0.9], ["p50", "p90"])
+
+
+def frequent_scorers_approx(stats: DataFrame, share: float = 0.01) -> DataFrame:
+    """Players who scored at least ``share`` of all goals."""
+    from touchline.operators.sketches import heavy_hitters
+    return heavy_hitters(stats, "player_id", "goals", share, "est_goals")
+
+
+def stat_sample_by_season(stats: DataFrame, matches: DataFrame, fraction: float = 0.01,
+                          seed: int = 42) -> DataFrame:
+    """A reproducible Bernoulli sample of appearance rows with a known match, tagged by season."""
+    from touchline.operators.sketches import hash_sample
+    s = with_season(stats, matches)
+    return s.filter(hash_sample(F.col("stat_id"), fraction, seed)).select(
+        "stat_id", "player_id", "match_id", "goals", "assists", "yellow_cards", "red_cards",
+        "mins_played", "season")
+
+
+def approx_distinct_players_by_season_job(spark: SparkSession, root: str) -> DataFrame:
+    return approx_distinct_players_by_season(read_table(spark, root, "player_stats"),
+                                             read_table(spark, root, "match_results"))
+
+
+def approx_market_value_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+    return approx_market_value_quantiles(read_table(spark, root, "players"))
+
+
+def frequent_scorers_approx_job(spark: SparkSession, root: str) -> DataFrame:
+    return frequent_scorers_approx(read_table(spark, root, "player_stats"))
+
+
+def stat_sample_by_season_job(spark: SparkSession, root: str) -> DataFrame:
+    return stat_sample_by_season(read_table(spark, root, "player_stats"),
+                                 read_table(spark, root, "match_results"))
