@@ -95,3 +95,8 @@ def export_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]
     """
     props = {"truncate": "true", "batchsize": "10000", **(properties or {})}
     df.write.mode("overwrite").jdbc(url, table, properties=props)
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
