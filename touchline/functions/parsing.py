@@ -8,7 +8,6 @@ missing key, is quarantined instead of loaded.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -30,13 +29,14 @@ DATE_FORMAT = "yyyy-MM-dd"
 _TYPE_NAMES = {LONG: "bigint", INT: "int", MONEY: "decimal(18,2)"}
 
 
-# The same test as one anchored pattern, so a field costs one expression.
-MISSING_PATTERN = "^(" + "|".join(re.escape(t) for t in MISSING_TOKENS) + ")$"
+
+# White space removed from both ends of a field before the missing and number tests.
+WHITE_SPACE = " \t\n\r\f\u000b\u00a0"
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove leading and trailing white space (Unicode-aware)."""
-    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+    """Remove leading and trailing white space (a character-set trim, no regex)."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,7 @@ class ParsedField:
 def parse_field(raw: Column, kind: str) -> ParsedField:
     """Presence, typed value and parse failure of one raw text field."""
     text = strip_ws(raw)
-    present = raw.isNotNull() & ~text.rlike(MISSING_PATTERN)
+    present = raw.isNotNull() & ~text.isin(*MISSING_TOKENS)
     if kind == TEXT:
         return ParsedField(present, F.when(present, raw), F.lit(False))
     if kind in (LONG, INT):
@@ -66,7 +66,7 @@ def parse_field(raw: Column, kind: str) -> ParsedField:
 
 def is_present(raw: Column) -> Column:
     """True when a raw field holds a value (not null, not a missing token)."""
-    return raw.isNotNull() & ~strip_ws(raw).rlike(MISSING_PATTERN)
+    return raw.isNotNull() & ~strip_ws(raw).isin(*MISSING_TOKENS)
 
 
 def parse_value(raw: Column, kind: str) -> Column:
