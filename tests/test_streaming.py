@@ -57,3 +57,30 @@ def test_refresh_stream_equals_batch_refreshes_and_restarts(spark, small):
     # A restart on the same folder finds nothing new and adds no history.
     again = jobs.refresh_stream(spark, small, work=work + "/w")
     assert sorted(rows_of(again)) == first
+
+
+def test_late_lines_equal_batch(spark, small):
+    got = jobs.late_stat_lines_stream(spark, small)
+    matches = spark.read.parquet(f"{small}/match_results.parquet")
+    mfeed = spark.read.parquet(f"{small}/match_feed.parquet")
+    sfeed = spark.read.parquet(f"{small}/stat_feed.parquet")
+    want = []
+    for s in (1, 2, 3):
+        matches = merge.upsert(matches, feeds.incoming(mfeed, MATCHES, s), "match_id")
+        parsed = feeds.ingest(sfeed.filter(F.col("snapshot_id") == s), STATS, keep_ts=True)
+        dated = parsed.join(matches.select("match_id", "match_date"), "match_id") \
+            .withColumn("lag_days", F.datediff(F.to_date("snapshot_ts"), "match_date"))
+        want += rows_of(dated.filter(F.col("lag_days") > 7).select(*got.columns))
+    assert sorted(rows_of(got)) == sorted(want)
+
+
+def test_feed_volume_counts(spark, small):
+    got = {(r.feed, r.snapshot_id): (r.lines, r.rejected, r.distinct_keys)
+           for r in jobs.feed_volume_by_snapshot_stream(spark, small).collect()}
+    raw = spark.read.parquet(f"{small}/stat_feed.parquet")
+    parsed = feeds.ingest(raw, STATS)
+    for s in (1, 2, 3):
+        lines = raw.filter(F.col("snapshot_id") == s).count()
+        ok = parsed.filter(F.col("snapshot_id") == s)
+        assert got[("stat_feed", s)] == (lines, lines - ok.count(), ok.select("stat_id").distinct().count())
+    assert len(got) == 15

@@ -100,3 +100,66 @@ def card_violation_alerts_stream(spark: SparkSession, root: str, trigger: dict |
              .trigger(**(trigger or {"availableNow": True})).start())
     query.awaitTermination()
     return spark.read.schema(alerts.schema).parquet(f"{work}/alerts")
+
+
+LATE_SCHEMA = "snapshot_id INT, line_no BIGINT, stat_id BIGINT, match_id BIGINT, match_date DATE, lag_days INT"
+
+
+def late_stat_lines_stream(spark: SparkSession, root: str, grace_days: int = 7,
+                           trigger: dict | None = None, work: str | None = None) -> DataFrame:
+    """Route appearance lines arriving more than ``grace_days`` after their match to a late table.
+
+    A line's match date comes from the matches merged with the match
+    snapshots up to and including the line's own snapshot.
+    """
+    work = work or new_run_dir(spark, "late_stat_lines_stream")
+    tables = VersionedTables(spark, f"{work}/tables",
+                             {"match_results": read_table(spark, root, "match_results")})
+
+    def apply(spark: SparkSession, lines: dict[str, DataFrame], sid: int) -> None:
+        state = tables.latest(before=sid)
+        matches = merge.upsert(state["match_results"], feedlib.incoming(lines[MATCHES.feed], MATCHES, sid),
+                               "match_id")
+        parsed = feedlib.ingest(lines[STATS.feed], STATS, keep_ts=True)
+        dated = parsed.join(matches.select("match_id", "match_date"), on="match_id", how="inner") \
+            .withColumn("lag_days", F.datediff(F.to_date("snapshot_ts"), F.col("match_date")).cast("int"))
+        late = dated.filter(F.col("lag_days") > grace_days).select(
+            "snapshot_id", "line_no", "stat_id", "match_id", "match_date", "lag_days")
+        tables.publish(sid, {"match_results": matches, "late_lines": late})
+
+    SnapshotJob(spark, work, [MATCHES, STATS], apply, tables.applied).run(root, trigger)
+    return tables.every_version("late_lines", LATE_SCHEMA)
+
+
+VOLUME_SCHEMA = ("feed STRING, snapshot_id INT, snapshot_ts TIMESTAMP, lines BIGINT, rejected BIGINT, "
+                 "distinct_keys BIGINT")
+
+
+def feed_volume_by_snapshot_stream(spark: SparkSession, root: str, trigger: dict | None = None,
+                                   work: str | None = None) -> DataFrame:
+    """Per feed and snapshot: lines, rejected lines and distinct parsed keys.
+
+    A snapshot's window closes when the snapshot has arrived in every feed;
+    its counts are then computed once over its staged lines and published.
+    """
+    work = work or new_run_dir(spark, "feed_volume_by_snapshot_stream")
+    tables = VersionedTables(spark, f"{work}/tables", {})
+
+    def apply(spark: SparkSession, lines: dict[str, DataFrame], sid: int) -> None:
+        parts = []
+        for spec in ENTITIES:
+            raw = lines[spec.feed]
+            parsed = feedlib.ingest(raw, spec)
+            total = raw.groupBy("snapshot_id").agg(F.max("snapshot_ts").alias("snapshot_ts"),
+                                                   F.count(F.lit(1)).alias("lines"))
+            good = parsed.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("_ok"),
+                                                     F.count_distinct(spec.key).alias("distinct_keys"))
+            parts.append(total.join(good, on="snapshot_id", how="left").select(
+                F.lit(spec.feed).alias("feed"), "snapshot_id", "snapshot_ts", "lines",
+                (F.col("lines") - F.coalesce("_ok", F.lit(0))).alias("rejected"),
+                F.coalesce("distinct_keys", F.lit(0)).cast("long").alias("distinct_keys")))
+        from functools import reduce
+        tables.publish(sid, {"volume": reduce(DataFrame.unionByName, parts)})
+
+    SnapshotJob(spark, work, list(ENTITIES), apply, tables.applied).run(root, trigger)
+    return tables.every_version("volume", VOLUME_SCHEMA)

@@ -128,6 +128,13 @@ class VersionedTables:
         return {name: self.spark.read.schema(df.schema).parquet(f"{folder}/{name}")
                 for name, df in self.base.items()}
 
+    def every_version(self, name: str, schema) -> DataFrame:
+        """Union of table ``name`` over all published versions (per-snapshot outputs)."""
+        folders = [sinks.read_marker(self.spark, self.marker(sid)) for sid in sorted(self.applied())]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{f}/{name}" for f in folders])
+
     def publish(self, sid: int, tables: dict[str, DataFrame]) -> None:
         folder = f"{self.work}/versions/snapshot={sid:09d}/attempt={uuid.uuid4().hex}"
         for name, df in tables.items():
