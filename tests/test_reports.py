@@ -25,6 +25,7 @@ JOBS = {
     "monthly_goal_trend": league.monthly_goal_trend_job,
     "referee_discipline": league.referee_discipline_job,
     "team_goal_record": league.team_goal_record_job,
+    "referee_home_bias": league.referee_home_bias_job,
     "player_season_totals": players.player_season_totals_job,
     "goals_per_90_leaders": players.goals_per_90_leaders_job,
     "discipline_leaders": players.discipline_leaders_job,

@@ -229,3 +229,23 @@ def referee_discipline_job(spark: SparkSession, root: str) -> DataFrame:
 
 def team_goal_record_job(spark: SparkSession, root: str) -> DataFrame:
     return team_goal_record(_matches(spark, root))
+
+
+def referee_home_bias(matches: DataFrame) -> DataFrame:
+    """Per referee: counted matches and the shares of home wins, draws and away wins.
+
+    Comparing a referee's home-win share with the league's shows officials
+    whose results lean to one side; partial aggregation keeps referees who
+    officiate a large share of matches cheap.
+    """
+    m = counted(matches).filter(F.col("referee").isNotNull())
+    h, a = F.col("home_team_score"), F.col("away_team_score")
+    agg = m.groupBy("referee").agg(F.count(F.lit(1)).alias("matches"), F.count_if(h > a).alias("_hw"),
+                                   F.count_if(h == a).alias("_d"), F.count_if(h < a).alias("_aw"))
+    return agg.select("referee", "matches", (F.col("_hw") / F.col("matches")).alias("home_win_share"),
+                      (F.col("_d") / F.col("matches")).alias("draw_share"),
+                      (F.col("_aw") / F.col("matches")).alias("away_win_share"))
+
+
+def referee_home_bias_job(spark: SparkSession, root: str) -> DataFrame:
+    return referee_home_bias(_matches(spark, root))
