@@ -23,10 +23,9 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.driver.memory", "4g")
                .config("spark.sql.warehouse.dir", scratch + "/warehouse")
+               .config("spark.checkpoint.dir", scratch + "/checkpoints")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch + "/checkpoints")
     yield session
     session.stop()
 

@@ -1,7 +1,9 @@
 from collections import defaultdict, deque
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from touchline.operators import graph
 from touchline.plans import network
 
 
@@ -70,3 +72,18 @@ def test_pagerank_matches_power_iteration(spark, sf001):
     assert abs(sum(got.values()) - 1) < 1e-9
     for v in ids:
         assert abs(got[v] - r[ix[v]]) < 1e-9
+
+
+def test_long_chain_and_empty_network(spark):
+    chain = spark.range(300).select((F.col("id") + 1).alias("src"), F.col("id").alias("dst"))
+    labels = graph.connected_components(spark, spark.range(302), chain).collect()
+    assert {r.id: r.label for r in labels} == {i: 0 if i <= 300 else i for i in range(302)}
+    none = spark.createDataFrame([], "src long, dst long, w double")
+    assert graph.pagerank(spark, none).count() == 0
+
+
+def test_pagerank_converges_for_high_damping(spark):
+    ring = spark.createDataFrame([(i, (i + 1) % 4, 1.0) for i in range(4)] + [(0, 2, 1.0)], "src long, dst long, w double")
+    ranks = {r.id: r.r for r in graph.pagerank(spark, ring, damping=0.9).collect()}
+    assert abs(sum(ranks.values()) - 1) < 1e-9
+    assert abs(ranks[1] - (0.1 / 4 + 0.9 * ranks[0] / 2)) < 1e-9
