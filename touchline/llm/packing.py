@@ -14,7 +14,7 @@ from touchline.llm.common import in_slices, materialised, table
 from touchline.llm.tokens import word_ids
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
-RANKED_TOGETHER = 100_000
+RANKED_TOGETHER = 2_000
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
