@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from zlib import crc32
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -13,7 +15,8 @@ from touchline.llm.common import in_slices, materialised, table, utf8
 WINDOW = 20
 PREFIX = 5
 GROUP = 20_000
-CROWD = 2_000
+CROWD = 20_000
+SENT_TOGETHER = 100_000
 
 IS_WORD = np.array([byte not in b" \t\n\r\x0b\x0c" for byte in range(256)])
 BASE = 0x9E3779B97F4A7C15 | 1
@@ -89,25 +92,37 @@ def coded_runs(docs: DataFrame, window: int) -> DataFrame:
     return docs.mapInArrow(scan, "doc_id long, start int, n int, code long, times int")
 
 
-def passages(docs: DataFrame, runs: DataFrame, window: int) -> DataFrame:
-    """The words of each run of windows, one space apart: code, passage, doc_id, start."""
+def passages(docs: DataFrame, runs: DataFrame, window: int, trees: int) -> DataFrame:
+    """The words of each run of windows, one space apart, and the tree that they belong to.
+
+    Runs of a crowded code are cut into single windows, dealt out by all their words.  A task sends
+    each distinct passage once, with the first place that holds it, so copies cost little.
+    """
     def cut(batches):
-        for batch in in_slices(batches):
-            rows = []
-            for doc_id, text, found in zip(batch.column("doc_id").to_pylist(), utf8(batch), batch.column("runs").to_pylist(), strict=True):
-                words = text.split()
-                rows += [(b" ".join(words[run["start"]:run["start"] + run["n"] + window - 1]), doc_id, run["start"]) for run in found]
-            columns = list(zip(*rows, strict=True)) or [(), (), ()]
-            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.binary()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.int32())],
-                                             ["passage", "doc_id", "start"])
+        first: dict[tuple[int, bytes], tuple[int, int]] = {}
 
-    return docs.join(runs.hint("shuffle_hash"), "doc_id").mapInArrow(cut, "passage binary, doc_id long, start int")
+        def sent() -> pa.RecordBatch:
+            rows = pa.RecordBatch.from_arrays(
+                [pa.array([tree for tree, _ in first], pa.int64()), pa.array([passage for _, passage in first], pa.binary()),
+                 pa.array([place[0] for place in first.values()], pa.int64()), pa.array([place[1] for place in first.values()], pa.int32())],
+                ["tree", "passage", "doc_id", "start"])
+            first.clear()
+            return rows
 
+        for batch in in_slices(batches, 128):
+            for doc_id, text, found in zip(batch.column("doc_id").to_pylist(), utf8(batch), batch.column("runs").to_pylist(), strict=True):
+                words = text.split() if found else []
+                for run in found or ():
+                    start, n = run["start"], run["n"]
+                    for at in range(start, start + n) if run["crowded"] else (start,):
+                        passage = b" ".join(words[at:at + window if run["crowded"] else start + n + window - 1])
+                        key = (crc32(passage) if run["crowded"] else run["code"]) % trees, passage
+                        first[key] = min(first.get(key, (doc_id, at)), (doc_id, at))
+            if len(first) >= SENT_TOGETHER:
+                yield sent()
+        yield sent()
 
-def earliest(passages: DataFrame) -> DataFrame:
-    """One row for each distinct passage, with the first place that holds it."""
-    return (passages.groupBy("passage").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-            .select("passage", "first.doc_id", "first.start"))
+    return docs.join(runs.hint("shuffle_hash"), "doc_id", "left").mapInArrow(cut, "tree long, passage binary, doc_id long, start int")
 
 
 def first_in_tree(group: pa.Table, window: int) -> pa.Table:
@@ -143,53 +158,23 @@ def first_in_tree(group: pa.Table, window: int) -> pa.Table:
                      "n": pa.array(np.diff(np.append(new, len(first))), pa.int32())})
 
 
-def one_window_each(passages: DataFrame, window: int) -> DataFrame:
-    def split(batches):
-        for batch in in_slices(batches):
-            rows = []
-            for passage, doc_id, start in zip(*(batch.column(name).to_pylist() for name in ("passage", "doc_id", "start")), strict=True):
-                words = passage.split(b" ")
-                rows += [(b" ".join(words[i:i + window]), doc_id, start + i) for i in range(len(words) - window + 1)]
-            columns = list(zip(*rows, strict=True)) or [(), (), ()]
-            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.binary()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.int32())],
-                                             ["passage", "doc_id", "start"])
-
-    return passages.select("passage", "doc_id", "start").mapInArrow(split, "passage binary, doc_id long, start int")
-
-
-def by_document(runs: DataFrame, name: str) -> DataFrame:
-    return runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias(name))
-
-
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Per document, where windows occur that may be repeats (``runs``) and which of them are originals (``firsts``).
 
     Suffixes are dealt out by prefix codes, and codes that occur once are done with.  The passages of
-    the others, each distinct one once, go to suffix trees of bounded size.  Where thousands of
-    distinct passages share a code, the prefix is lengthened to the whole window.
+    the others go to suffix trees of bounded size.  Where very many passages share a code, the
+    prefix is lengthened to the whole window.
     """
     coded = coded_runs(docs, window)
     several = (coded.groupBy("code").agg(F.count(F.lit(1)).alias("runs"), F.max("times").alias("times"))
-               .where((F.col("runs") > 1) | (F.col("times") > 1)).select("code"))
-    runs = materialised(by_document(coded.join(several, "code", "left_semi"), "runs"))
-    found = materialised(earliest(passages(docs, runs, window)).withColumn("code", shared_code(F.col("passage"), window)))
-    crowded = found.groupBy("code").count().where(F.col("count") > CROWD).select("code")
-    few = found.join(crowded, "code", "left_anti").select("code", "passage", "doc_id", "start")
-    many = earliest(one_window_each(found.join(crowded, "code", "left_semi"), window)).select(F.xxhash64("passage").alias("code"), "passage", "doc_id", "start")
-    groups = 1 + found.count() // GROUP
-    firsts = (few.union(many).groupBy(F.pmod("code", F.lit(groups)).alias("tree"))
-              .applyInArrow(lambda group: first_in_tree(group, window), "doc_id long, start int, n int"))
-    return runs.join(by_document(firsts, "firsts"), "doc_id", "left")
-
-
-def shared_code(passage, window: int):
-    """The code that all windows of a passage share."""
-    @F.pandas_udf("long")
-    def code(texts: pd.Series) -> pd.Series:
-        hashes = WordHashes()
-        return pd.Series([int(window_runs(hashes.of(text), window)[2][0]) for text in texts])
-
-    return code(passage)
+               .where((F.col("runs") > 1) | (F.col("times") > 1)).select("code", (F.col("runs") > CROWD).alias("crowded")))
+    runs = materialised(coded.join(several, "code").groupBy("doc_id")
+                        .agg(F.collect_list(F.struct("start", "n", "code", "crowded")).alias("runs")))
+    trees = 1 + (runs.agg(F.sum(F.size("runs"))).first()[0] or 0) // GROUP
+    firsts = (passages(docs, runs, window, trees).groupBy("tree")
+              .applyInArrow(lambda group: first_in_tree(group, window), "doc_id long, start int, n int")
+              .groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("firsts")))
+    return runs.join(firsts, "doc_id", "left")
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -201,7 +186,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     are compared with nothing and kept whole.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    repeats = repeated_windows(docs.where(F.col("doc_id").isNotNull()), window)
+    named, nameless = docs.where(F.col("doc_id").isNotNull()), docs.where(F.col("doc_id").isNull())
+    repeats = repeated_windows(named, window)
 
     def cut(batches):
         for batch in in_slices(batches):
@@ -224,8 +210,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
                                               pa.array(columns[2], pa.binary())], ["doc_id", "n_words", "n_removed", "kept"])
 
-    found = docs.join(repeats.hint("shuffle_hash"), "doc_id", "left")
-    return found.mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept binary").withColumn("kept", F.col("kept").cast("string"))
+    found = named.join(repeats.hint("shuffle_hash"), "doc_id", "left")
+    alone = nameless.join(repeats.limit(0), "doc_id", "left")
+    return found.union(alone).mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept binary").withColumn("kept", F.col("kept").cast("string"))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
