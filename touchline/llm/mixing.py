@@ -137,6 +137,13 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), cap: fl
             .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"))
 
 
+def take_mix(docs: DataFrame) -> DataFrame:
+    """The documents that the mix takes, each as often as it takes it, with all their columns."""
+    copies = mix_sources(docs).where(F.col("copies") > 0).select(F.col("doc_id").alias("id"), "copies")
+    taken = docs.alias("d").join(copies.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.id")))
+    return taken.withColumn("each copy", F.explode(F.array_repeat(F.lit(1), F.col("c.copies").cast("int")))).select("d.*")
+
+
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents with the words that a mix of their sources at weights 5, 2, 1 takes of each."""
     return mix_sources(table(spark, root, "documents"))

@@ -85,6 +85,11 @@ def scan_text(text: str) -> tuple[list[dict], list[dict]]:
     return spans, strings
 
 
+def is_random(p, length, mean_length: float, threshold: float):
+    """Whether a string, or a column of them, passes with its length as weight."""
+    return p * mean_length / length <= threshold
+
+
 def discovery_threshold(strings: DataFrame, rate: float) -> tuple[float, float]:
     """Mean length, and the largest weighted p-value that keeps false discoveries below ``rate``.
 
@@ -105,13 +110,8 @@ def discovery_threshold(strings: DataFrame, rate: float) -> tuple[float, float]:
     return length, threshold
 
 
-def find_secrets(docs: DataFrame, rate: float = 0.01) -> DataFrame:
-    """doc_id and ``spans`` of every row: start, kind (its number in KINDS) and end, in order.
-
-    Matches of the patterns are always reported.  Strings of 20 or more characters that overlap
-    none of them are added as kind "random" if they pass the randomness tests; ``rate`` bounds the
-    expected share of ordinary strings among those.  A null or empty text has no spans.
-    """
+def scanned(docs: DataFrame) -> DataFrame:
+    """doc_id, ``spans`` of the patterns and other ``strings`` with their p-values."""
     def scan(batches):
         for batch in in_slices(batches):
             found = [scan_text(text or "") for text in batch.column("text").to_pylist()]
@@ -119,10 +119,24 @@ def find_secrets(docs: DataFrame, rate: float = 0.01) -> DataFrame:
                 [batch.column("doc_id"), pa.array([x[0] for x in found], pa.list_(SPAN)),
                  pa.array([x[1] for x in found], pa.list_(STRING_SPAN))], ["doc_id", "spans", "strings"])
 
-    found = materialised(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, FOUND))
+    return materialised(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, FOUND))
+
+
+def string_threshold(found: DataFrame, rate: float) -> tuple[float, float]:
     strings = found.select(F.inline("strings")).select("p", (F.col("end") - F.col("start")).alias("length"))
-    length, threshold = discovery_threshold(strings, rate)
-    random = F.transform(F.filter("strings", lambda s: s.p * length / (s.end - s.start) <= threshold),
+    return discovery_threshold(strings, rate)
+
+
+def find_secrets(docs: DataFrame, rate: float = 0.01) -> DataFrame:
+    """doc_id and ``spans`` of every row: start, kind (its number in KINDS) and end, in order.
+
+    Matches of the patterns are always reported.  Strings of 20 or more characters that overlap
+    none of them are added as kind "random" if they pass the randomness tests; ``rate`` bounds the
+    expected share of ordinary strings among those.  A null or empty text has no spans.
+    """
+    found = scanned(docs)
+    length, threshold = string_threshold(found, rate)
+    random = F.transform(F.filter("strings", lambda s: is_random(s.p, s.end - s.start, length, threshold)),
                          lambda s: F.struct(s.start.alias("start"), F.lit(KINDS.index("random")).alias("kind"), s.end.alias("end")))
     return found.select("doc_id", F.array_sort(F.concat("spans", random)).alias("spans"))
 
@@ -141,19 +155,29 @@ def secrets_in_documents(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", *count, F.sha2(as_text(known), 256).alias("base_sha256"), as_text(F.col("spans")).alias("spans"))
 
 
-def redact(docs: DataFrame, mask: str = "<secret>") -> DataFrame:
-    """The documents with every secret in ``text`` replaced by ``mask``; all columns and rows stay."""
-    spans = find_secrets(docs).where(F.size("spans") > 0).groupBy("doc_id").agg(F.first("spans").alias("spans"))
+def redact(docs: DataFrame, mask: str = "<secret>", rate: float = 0.01) -> DataFrame:
+    """The documents with every secret in ``text`` replaced by ``mask``; all columns and rows stay.
+
+    The texts are scanned once more with the threshold of the first scan, which is cheaper than
+    moving them to where their spans are.
+    """
+    length, threshold = string_threshold(scanned(docs), rate)
 
-    def cut(text: str, spans: list) -> str:
+    def cut(text: str | None) -> str | None:
+        if not text:
+            return text
+        spans, strings = scan_text(text)
+        spans += [found for found in strings if is_random(found["p"], found["end"] - found["start"], length, threshold)]
         kept, at = [], 0
-        for start, _, end in spans:
-            if start >= at:
-                kept += [text[at:start], mask]
-            at = max(at, end)
+        for span in sorted(spans, key=lambda span: span["start"]):
+            if span["start"] >= at:
+                kept += [text[at:span["start"]], mask]
+            at = max(at, span["end"])
         return "".join([*kept, text[at:]])
 
-    cleaned = F.udf(cut, "string")(F.col("d.text"), F.col("s.spans"))
-    found = docs.alias("d").join(spans.alias("s"), "doc_id", "left")
-    return found.select(*(F.when(F.col("s.spans").isNotNull(), cleaned).otherwise(F.col("d.text")).alias("text")
-                          if name == "text" else F.col(f"d.`{name}`") for name in docs.columns))
+    def clean(batches):
+        for batch in in_slices(batches):
+            at = batch.schema.get_field_index("text")
+            yield batch.set_column(at, batch.schema.field(at), pa.array(map(cut, batch.column(at).to_pylist()), batch.schema.field(at).type))
+
+    return docs.mapInArrow(clean, docs.schema)

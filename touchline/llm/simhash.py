@@ -111,6 +111,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
     return found.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def keep_one_each(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """One document of each group of near copies, that with the smallest doc_id, with all its columns.
+
+    Of rows that share a doc_id one stays.  Rows without a doc_id are not compared and stay.
+    """
+    found = materialised(near_duplicates(docs.where(F.col("doc_id").isNotNull()), shingle, max_bits))
+    kept = docs.join(found.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct(), "doc_id", "left_anti")
+    again = materialised(found.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id"))
+    if not again.isEmpty():
+        kept = kept.join(again, "doc_id", "left_anti").union(kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return kept.select(*docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its fingerprint in hexadecimal and its group of near copies."""
     found = near_duplicates(table(spark, root, "documents"))
