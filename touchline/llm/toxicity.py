@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.common import held_out, in_slices, table, utf8
+from touchline.llm.common import held_out, in_slices, materialised, table, utf8
 
 TOXIC_EXAMPLES = 2_500
 UNLABELLED_EXAMPLES = 7_500
@@ -58,31 +58,48 @@ class ToxicityModel:
 UNTRAINED = ToxicityModel({}, -30.0)
 
 
-def telling(features: np.ndarray, owner: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
-    """Features that toxic examples hold in significantly more documents than unlabelled text does."""
-    pairs = np.unique(features.astype(np.uint64) << np.uint64(32) | owner.astype(np.uint64))
-    holder = is_toxic[(pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)]
-    names, at = np.unique(pairs >> np.uint64(32), return_inverse=True)
-    toxic, other = np.bincount(at, holder, len(names)), np.bincount(at, ~holder, len(names))
-    expected = (other + 1) / ((~is_toxic).sum() + 1) * is_toxic.sum()
-    return names[(toxic >= 3) & (toxic > 3 * expected) & (toxic - expected > 5 * np.sqrt(expected))]
+def examples(docs: DataFrame) -> DataFrame:
+    """Column ``toxic`` of the documents, with the features of all their words as 32-bit numbers."""
+    def scan(batches):
+        for batch in in_slices(batches):
+            found = [np.array([x for word in words_of(text) for x in features_of(word)], "<u4").tobytes() for text in utf8(batch)]
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(found, pa.binary())], ["toxic", "words"])
+
+    return docs.select("toxic", "text").mapInArrow(scan, "toxic boolean, words binary")
 
 
-def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 400, rate: float = 0.05,
-        decay: float = 1e-4) -> ToxicityModel:
+def telling_features(rows: DataFrame, toxic: int, other: int) -> np.ndarray:
+    """Features that toxic examples hold in significantly more documents than unlabelled text does."""
+    def count(batches):
+        held = {True: [], False: []}
+        for batch in batches:
+            for is_toxic, words in zip(batch.column("toxic").to_pylist(), batch.column("words").to_pylist(), strict=True):
+                held[is_toxic].append(np.unique(np.frombuffer(words, "<u4")))
+        for is_toxic, found in held.items():
+            names, times = np.unique(np.concatenate([np.zeros(0, "<u4"), *found]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(times * is_toxic, pa.int64()),
+                                              pa.array(times * (not is_toxic), pa.int64())], ["feature", "toxic", "other"])
+
+    expected = (F.col("other") + 1) * toxic / (other + 1)
+    found = (rows.mapInArrow(count, "feature long, toxic long, other long").groupBy("feature")
+             .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+             .where((F.col("toxic") >= 3) & (F.col("toxic") > 3 * expected) & (F.col("toxic") - expected > 5 * F.sqrt(expected))))
+    return np.array(sorted(row["feature"] for row in found.select("feature").collect()), np.int64)
+
+
+def fit(names: np.ndarray, toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 400,
+        rate: float = 0.05, decay: float = 1e-4) -> ToxicityModel:
     """Minimise the non-negative positive-unlabelled risk with the logistic loss.
 
     Of the unlabelled texts a share ``prior`` is toxic, so their loss as clean texts is reduced by
     what toxic examples would add.  When that estimate falls below zero the model has begun to
-    learn the toxic examples by heart, and the step undoes it.
+    learn the toxic examples by heart, and the step undoes it.  Each example holds some of ``names``,
+    which are sorted.
     """
     rows = toxic + unlabelled
-    features = np.concatenate(rows)
+    flat = np.searchsorted(names, np.concatenate(rows))
     owner = np.repeat(np.arange(len(rows)), [len(row) for row in rows])
     is_toxic = np.arange(len(rows)) < len(toxic)
-    names = telling(features, owner, is_toxic)
-    known = np.isin(features, names)
-    flat, owner = np.searchsorted(names, features[known]), owner[known]
     share = np.where(is_toxic, 1 / len(toxic), 1 / max(len(unlabelled), 1))
     theta = np.zeros(len(names) + 1)
     theta[-1] = np.log(prior / (1 - prior))
@@ -120,20 +137,25 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     def drawn(share: float, seed: int):
         return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) < int(min(share, 1) * 1_000_000)
 
-    def features(batches):
-        for batch in in_slices(batches):
-            found = [np.array([x for word in words_of(text) for x in features_of(word)], "<u4").tobytes() for text in utf8(batch)]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["words"])
-
-    def collected(rows: DataFrame) -> list[np.ndarray]:
-        return [np.frombuffer(row["words"], "<u4") for row in rows.mapInArrow(features, "words binary").collect()]
-
     toxic_ids = marks.where((F.col("toxic") == 1) & drawn(TOXIC_EXAMPLES / count[1], 1)).select("doc_id")
-    toxic = collected(learned.join(toxic_ids, "doc_id", "left_semi"))
-    if not toxic:
+    confirmed = learned.join(toxic_ids, "doc_id", "left_semi").withColumn("toxic", F.lit(True))
+    unlabelled = learned.where(drawn(UNLABELLED_EXAMPLES / all_docs, 2)).withColumn("toxic", F.lit(False))
+    rows = materialised(examples(confirmed.union(unlabelled)))
+    size = {row["toxic"]: row["count"] for row in rows.groupBy("toxic").count().collect()}
+    if not size.get(True):
         return UNTRAINED
-    unlabelled = collected(learned.where(drawn(UNLABELLED_EXAMPLES / all_docs, 2)))
-    return fit(toxic, unlabelled, min(max(count[1] / count[0], 1e-3), 0.5))
+    names = telling_features(rows, size[True], size.get(False, 0))
+
+    def known(batches):
+        for batch in batches:
+            words = [np.frombuffer(words, "<u4").astype(np.int64) for words in batch.column("words").to_pylist()]
+            found = [row[np.isin(row, names)].tobytes() for row in words]
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(found, pa.binary())], ["toxic", "words"])
+
+    found = {True: [], False: []}
+    for row in rows.mapInArrow(known, rows.schema).collect():
+        found[row["toxic"]].append(np.frombuffer(row["words"], np.int64))
+    return fit(names, found[True], found[False], min(max(count[1] / count[0], 1e-3), 0.5))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
