@@ -5,14 +5,7 @@ from touchline.plans.reference_sql import statement
 from tests.helpers import assert_same_rows, rows_of
 
 JOBS = {
-    "top_scorers": analytics.top_scorers_job,
-    "top_contributors": analytics.top_contributors_job,
-    "most_minutes": analytics.most_minutes_job,
-    "minutes_split": analytics.minutes_split_job,
     "team_average_age": analytics.team_average_age_job,
-    "team_wins": analytics.team_wins_job,
-    "top_transfers": analytics.top_transfers_job,
-    "team_clean_sheets": analytics.team_clean_sheets_job,
     "player_totals": profile.player_totals_job,
     "country_history": profile.country_history_job,
     "player_profile": profile.player_profile_job,

@@ -84,3 +84,49 @@ def test_feed_volume_counts(spark, small):
         ok = parsed.filter(F.col("snapshot_id") == s)
         assert got[("stat_feed", s)] == (lines, lines - ok.count(), ok.select("stat_id").distinct().count())
     assert len(got) == 15
+
+
+def _deliver(spark, source, folder, feeds, snapshots, parts=4):
+    """Append lines of the snapshots to the feeds in ``folder``, spread over several files."""
+    for feed in feeds:
+        (spark.read.parquet(f"{source}/{feed}.parquet").where(F.col("snapshot_id").isin(*snapshots))
+         .repartition(parts).write.mode("append").parquet(f"{folder}/{feed}.parquet"))
+
+
+def _stored(spark, source, folder):
+    for name in ("teams", "players", "match_results", "player_stats", "transfer_history"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_upsert_takes_many_files_in_any_order_and_restarts(spark, small, tmp_path):
+    folder, work = str(tmp_path / "in"), str(tmp_path / "work")
+    _stored(spark, small, folder)
+    for snapshots in ([2], [1], [3]):
+        _deliver(spark, small, folder, ["stat_feed"], snapshots)
+        got = jobs.stat_feed_upsert_stream(spark, folder, work=work)
+    assert sorted(rows_of(got)) == sorted(rows_of(_successive(spark, small, STATS)))
+
+
+def test_feed_without_the_last_snapshot(spark, small, tmp_path):
+    folder = str(tmp_path / "in")
+    _stored(spark, small, folder)
+    _deliver(spark, small, folder, ["team_feed", "player_feed", "stat_feed", "transfer_feed"], [1, 2, 3])
+    _deliver(spark, small, folder, ["match_feed"], [1, 2])
+    volume = {(r.feed, r.snapshot_id) for r in jobs.feed_volume_by_snapshot_stream(spark, folder).collect()}
+    assert len(volume) == 14 and ("match_feed", 3) not in volume
+    assert 3 in {r.snapshot_id for r in jobs.late_stat_lines_stream(spark, folder).collect()}
+
+
+def test_refresh_waits_for_the_whole_snapshot(spark, small, tmp_path):
+    folder, work = str(tmp_path / "in"), str(tmp_path / "work")
+    _stored(spark, small, folder)
+    feeds = ["team_feed", "player_feed", "match_feed", "stat_feed", "transfer_feed"]
+    _deliver(spark, small, folder, feeds, [2])
+    _deliver(spark, small, folder, feeds[:2], [1])
+    assert jobs.refresh_stream(spark, folder, work=work).count() == 0
+    _deliver(spark, small, folder, feeds[2:], [1])
+    got = jobs.refresh_stream(spark, folder, work=work)
+    for s in (1, 2):
+        refresh.refresh(spark, small, small, str(tmp_path / "batch"), s)
+    want = refresh.history(spark, str(tmp_path / "batch")).select(*jobs.HISTORY_COLUMNS)
+    assert sorted(rows_of(got)) == sorted(rows_of(want))

@@ -28,8 +28,6 @@ DATE_FORMAT = "yyyy-MM-dd"
 
 _TYPE_NAMES = {LONG: "bigint", INT: "int", MONEY: "decimal(18,2)"}
 
-
-
 # White space removed from both ends of a field before the missing and number tests.
 WHITE_SPACE = " \t\n\r\f\u000b\u00a0"
 
@@ -62,13 +60,3 @@ def parse_field(raw: Column, kind: str) -> ParsedField:
     else:
         raise ValueError(f"unknown field kind {kind!r}")
     return ParsedField(present, value, present & value.isNull())
-
-
-def is_present(raw: Column) -> Column:
-    """True when a raw field holds a value (not null, not a missing token)."""
-    return raw.isNotNull() & ~strip_ws(raw).isin(*MISSING_TOKENS)
-
-
-def parse_value(raw: Column, kind: str) -> Column:
-    """Typed value of a raw field; null when missing or unparseable."""
-    return parse_field(raw, kind).value

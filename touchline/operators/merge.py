@@ -2,10 +2,8 @@
 
 ``upsert`` applies an incoming snapshot to a stored table: the incoming row
 replaces the stored row whole (nulls included), new keys are added and keys
-that are not incoming stay.  It is an anti join plus a union, so the stored
-side is shuffled once on its key and nothing is sorted globally; adaptive
-execution turns the anti join into a broadcast when the incoming key set is
-small at run time.
+that are not incoming stay.  It is one full outer join, so each side is computed and
+shuffled once.
 """
 
 from __future__ import annotations
@@ -21,9 +19,11 @@ UPDATED = "Updated"
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """Merge ``incoming`` (one row per key) into ``stored``."""
-    cols = stored.columns
-    kept = stored.join(incoming.select(key), on=key, how="left_anti")
-    return kept.unionByName(incoming.select(*cols))
+    new = incoming.select(F.col(key), F.struct(*incoming.columns).alias("_new"))
+    old = stored.select(F.col(key), F.struct(*stored.columns).alias("_old"))
+    both = old.join(new, on=key, how="full")
+    return both.select(*[F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(f"_old.{c}")).alias(c)
+                         for c in stored.columns])
 
 
 def differs(a: Column, b: Column) -> Column:

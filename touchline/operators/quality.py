@@ -49,8 +49,8 @@ def split_orphans(child: DataFrame, parent_keys: DataFrame, fk: str, pk: str,
     A null foreign key is an orphan.  Orphans carry ``reason``.  The two parts
     together are exactly ``child``.
     """
-    keys = parent_keys.select(F.col(pk).alias(fk)).distinct() if pk != fk else \
-        parent_keys.select(fk).distinct()
+    # Repeated parent keys do no harm here, and without an aggregate on that side a hot key can be split.
+    keys = parent_keys.select(F.col(pk).alias(fk))
     valid = child.join(keys, on=fk, how="left_semi")
     orphans = child.join(keys, on=fk, how="left_anti").withColumn("reason", F.lit(reason))
     return valid.select(*child.columns), orphans.select(*child.columns, "reason")

@@ -14,9 +14,3 @@ def top_with_ties(df: DataFrame, column: str) -> DataFrame:
     all-null (or empty) input gives no row.
     """
     return df.filter(F.col(column) == df.agg(F.max(column)).scalar())
-
-
-def dense_top_k(df: DataFrame, partition: list[str], order, k: int, rank_name: str) -> DataFrame:
-    """Rows of dense rank at most ``k`` within each partition (ties kept)."""
-    w = Window.partitionBy(*partition).orderBy(*order)
-    return df.withColumn(rank_name, F.dense_rank().over(w)).filter(F.col(rank_name) <= k)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import merge, quality
-from touchline.schemas import BY_NAME, ENTITIES, MATCHES, PLAYERS, RECORD_COUNT_ORDER, STATS, TEAMS, \
+from touchline.schemas import ENTITIES, MATCHES, PLAYERS, RECORD_COUNT_ORDER, STATS, TEAMS, \
     TRANSFERS, EntitySpec
 from touchline.sources import feeds
 from touchline.sources.tables import read_table
@@ -232,7 +232,3 @@ def data_quality_profile(spark: SparkSession, root: str) -> DataFrame:
     """Row, null and distinct counts for every column of the five stored tables."""
     parts = [quality.column_profile(read_table(spark, root, e.name), e.name) for e in ENTITIES]
     return reduce(DataFrame.unionByName, parts)
-
-
-def table_spec(name: str) -> EntitySpec:
-    return BY_NAME[name]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,6 +22,7 @@ from touchline.plans.profile import player_totals
 from touchline.sources.tables import read_table
 
 SEED = 7
+PRIOR_GAMES = 20
 
 
 def market_value_model(players: DataFrame, stats: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -43,10 +44,14 @@ def market_value_model(players: DataFrame, stats: DataFrame, as_of=DEFAULT_AS_OF
                     F.col("market_value").cast("double").alias("label")))
     held_out = F.pmod(F.col("player_id"), F.lit(5)) == 0
     train, test = data.filter(~held_out), data.filter(held_out)
+    # A position counts by what its players are worth, drawn to the overall mean where they are few,
+    # so any number of position texts is fine.
+    mean = train.agg(F.avg("label")).first()[0] or 0.0
+    worth = train.groupBy("position").agg(((F.sum("label") + 20 * mean) / (F.count(F.lit(1)) + 20)).alias("pos_worth"))
+    train, test = (rows.join(worth, "position", "left").fillna(mean, ["pos_worth"]) for rows in (train, test))
     pipe = Pipeline(stages=[
-        StringIndexer(inputCol="position", outputCol="pos_ix", handleInvalid="keep"),
-        VectorAssembler(inputCols=["pos_ix", "age", "goals", "assists", "minutes"], outputCol="features"),
-        GBTRegressor(lossType="absolute", maxIter=40, maxDepth=5, seed=SEED, maxBins=64),
+        VectorAssembler(inputCols=["pos_worth", "age", "goals", "assists", "minutes"], outputCol="features"),
+        GBTRegressor(lossType="absolute", maxIter=40, maxDepth=5, seed=SEED),
     ])
     model = pipe.fit(train)
     floor = train.agg(F.min(F.when(F.col("label") > 0, F.col("label")))).scalar()
@@ -82,9 +87,13 @@ def match_outcome_model(matches: DataFrame, cutoff: str = "2023-01-01") -> DataF
     matches before the cutoff.
     """
     f = _team_form_features(matches)
-    n = F.greatest(F.col("n"), F.lit(1))
-    per_side = f.select("match_id", "side", (F.col("w") / n).alias("wr"), (F.col("d") / n).alias("dr"),
-                        (F.col("gd") / n).alias("gdr"), F.log1p("n").alias("exp"))
+    known = counted(matches).filter(F.col("match_date") < as_date(cutoff)).agg(
+        F.count(F.lit(1)), F.avg((F.col("home_team_score") == F.col("away_team_score")).cast("double"))).first()
+    draws = known[1] or 0.0
+    # A short record says little: each side starts from PRIOR_GAMES average games.
+    n = F.col("n") + PRIOR_GAMES
+    per_side = f.select("match_id", "side", ((F.col("w") + PRIOR_GAMES * (1 - draws) / 2) / n).alias("wr"),
+                        ((F.col("d") + PRIOR_GAMES * draws) / n).alias("dr"), (F.col("gd") / n).alias("gdr"))
     home = per_side.filter(F.col("side") == "home").drop("side")
     away = per_side.filter(F.col("side") == "away").drop("side")
     home = home.select("match_id", *[F.col(c).alias("h_" + c) for c in home.columns if c != "match_id"])
@@ -100,7 +109,7 @@ def match_outcome_model(matches: DataFrame, cutoff: str = "2023-01-01") -> DataF
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=feats, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(family="multinomial", regParam=0.01, elasticNetParam=0.0, maxIter=100),
+        LogisticRegression(family="multinomial", regParam=0.01 + 100 / max(known[0], 1), elasticNetParam=0.0, maxIter=100),
     ])
     model = pipe.fit(train)
     p = vector_to_array("probability")

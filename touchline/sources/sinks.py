@@ -1,4 +1,4 @@
-"""Sinks: Parquet tables, one-file CSV exports and JDBC exports.
+"""Sinks: Parquet tables, CSV exports and JDBC exports.
 
 File-system calls go through Hadoop's FileSystem API on the driver, so the
 same code works on HDFS, object stores and local disks.  They touch metadata
@@ -7,6 +7,9 @@ only (exists, rename, listing); row data is always written by executors.
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -36,20 +39,30 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
 def write_marker(spark: SparkSession, path: str, content: str) -> bool:
     """Atomically create a small marker file holding ``content``.
 
-    Returns False when the marker already exists (another attempt published
-    first); an existing marker is never replaced.
+    The content is written to a file of its own first and then renamed, so a marker is never seen
+    without it.  Returns False when the marker already exists (another attempt published first); an
+    existing marker is never replaced.
     """
-    fs, p = _fs(spark, path)
-    try:
-        out = fs.create(p, False)
-    except Exception:
-        if fs.exists(p):
-            return False
-        raise
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    fs, target = _fs(spark, path)
+    _, draft = _fs(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    # Drafts lie beside the folder of markers, where no listing takes them for one.
+    draft = hadoop.Path(target.getParent().getParent(), f".drafts/{draft.getName()}")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(content.encode("utf-8")))
     finally:
         out.close()
+    fs.mkdirs(target.getParent())
+    files = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    no_options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    try:
+        files.rename(fs.makeQualified(draft), fs.makeQualified(target), no_options)
+    except Py4JJavaError as failed:
+        fs.delete(draft, False)
+        if "FileAlreadyExists" in failed.java_exception.getClass().getName():
+            return False
+        raise
     return True
 
 
@@ -65,24 +78,9 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def write_one_csv(spark: SparkSession, df: DataFrame, path: str, work_dir: str) -> str:
-    """Write ``df`` as a single CSV file with a header row and no index column.
-
-    The rows should come from an already materialised table (a Parquet scan),
-    so the single writer task only serialises.  Spark writes into
-    ``work_dir`` and the one part file is then renamed to ``path``; the rename
-    is a metadata operation.
-    """
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(work_dir)
-    fs, target = _fs(spark, path)
-    _, src_dir = _fs(spark, work_dir)
-    parts = [s.getPath() for s in fs.listStatus(src_dir)
-             if str(s.getPath().getName()).startswith("part-")]
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one CSV part in {work_dir}, found {len(parts)}")
-    if fs.exists(target):
-        raise FileExistsError(path)
-    fs.rename(parts[0], target)
+def write_csv(df: DataFrame, path: str) -> str:
+    """Write ``df`` as a folder of CSV files, each with a header row and no index column."""
+    df.write.mode("errorifexists").option("header", True).csv(path)
     return path
 
 

@@ -1,86 +1,89 @@
 """Streaming jobs over the snapshot feeds.
 
-Each job takes the folder holding the stored tables and feeds, runs its
-stream until every available feed file is consumed (``availableNow``), and
-returns its result table.  The same jobs run continuously with a
-processing-time trigger; state, checkpoints and outputs live below a fresh
-folder of the shared checkpoint root.
+Each job takes the folder holding the stored tables and feeds, takes in every feed file that is
+there, and returns its result table.  A scheduler calls it again with the same ``work`` folder when
+more has arrived; then only new files are read.  Without ``work`` a fresh folder below the shared
+checkpoint root is used.  The result depends on the lines and not on how they were spread over
+files or when these came.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.operators import merge, quality
 from touchline.plans import analytics, league, refresh
-from touchline.schemas import ENTITIES, MATCHES, PLAYERS, STATS
+from touchline.schemas import ENTITIES, MATCHES, PLAYERS, STATS, EntitySpec
 from touchline.session import new_run_dir
 from touchline.sources import feeds as feedlib
 from touchline.sources.tables import read_table
-from touchline.streaming.snapshots import SnapshotJob, VersionedTables, stream_feed
+from touchline.streaming.snapshots import arrived, stream_feed
 
 HISTORY_COLUMNS = ["snapshot_id", "player_id", "team_id", "player_name", "position", "birthdate",
                    "nationality", "contract_until", "market_value", "operation", "change_time"]
 
 
-def refresh_stream(spark: SparkSession, root: str, trigger: dict | None = None,
-                   work: str | None = None) -> DataFrame:
+def refresh_stream(spark: SparkSession, root: str, work: str | None = None,
+                   complete: set[int] | None = None) -> DataFrame:
     """Apply each complete snapshot of the five feeds as a full refresh, in order.
 
-    Returns the accumulated player change history, one row per
-    (snapshot_id, player_id).  Re-running with the same ``work`` folder
-    resumes where the previous run stopped.
+    A snapshot is complete once all files that are there have been read and every feed holds it; a
+    caller who knows that more files are on their way names the ``complete`` ones.  A larger snapshot
+    waits for a smaller one that has begun to arrive.  One that is smaller than the last applied
+    cannot be applied any more and is an error.  Returns the accumulated player change history, one
+    row per (snapshot_id, player_id).
     """
     work = work or new_run_dir(spark, "refresh_stream")
     store = refresh.Store(f"{work}/store")
-
-    def apply(spark: SparkSession, lines: dict[str, DataFrame], sid: int) -> None:
+    lines = arrived(spark, root, list(ENTITIES), work)
+    ids = reduce(DataFrame.union, [rows.select("snapshot_id", F.lit(feed).alias("feed")) for feed, rows in lines.items()])
+    held = {row["snapshot_id"]: row["feeds"] for row in
+            ids.groupBy("snapshot_id").agg(F.count_distinct("feed").alias("feeds")).collect()}
+    applied = set(store.published(spark))
+    for sid in sorted(set(held) - applied):
+        if held[sid] < len(ENTITIES) or (complete is not None and sid not in complete):
+            break
+        if applied and sid < max(applied):
+            raise ValueError(f"snapshot {sid} arrived after snapshot {max(applied)} was applied")
         state = refresh.state_before(spark, store, root, sid)
         attempt = store.new_attempt(sid)
-        outputs = refresh.apply_snapshot(spark, state, lines, sid, attempt)
-        refresh.publish(spark, store, sid, attempt, outputs)
-
-    job = SnapshotJob(spark, work, list(ENTITIES), apply, lambda: set(store.published(spark)))
-    job.run(root, trigger)
+        refresh.publish(spark, store, sid, attempt, refresh.apply_snapshot(spark, state, lines, sid, attempt))
+        applied.add(sid)
     return refresh.history(spark, store.root).select(*HISTORY_COLUMNS)
 
 
-def _upsert_stream(spark: SparkSession, root: str, specs, trigger, work, purpose) -> VersionedTables:
-    work = work or new_run_dir(spark, purpose)
-    tables = VersionedTables(spark, f"{work}/tables",
-                             {s.name: read_table(spark, root, s.name) for s in specs})
-
-    def apply(spark: SparkSession, lines: dict[str, DataFrame], sid: int) -> None:
-        state = tables.latest(before=sid)
-        merged = {s.name: merge.upsert(state[s.name], feedlib.incoming(lines[s.feed], s, sid), s.key)
-                  for s in specs}
-        tables.publish(sid, merged)
+def _latest(spark: SparkSession, root: str, spec: EntitySpec, lines: DataFrame) -> DataFrame:
+    """The stored table with the last line of the latest snapshot for every key that a line names."""
+    order = F.struct("snapshot_id", "line_no").alias("order")
+    versions = feedlib.ingest(lines, spec).select(order, *spec.columns)
+    newest = feedlib.keep_last(versions, spec.key, order="order", partition=())
+    return merge.upsert(read_table(spark, root, spec.name), newest.select(*spec.columns), spec.key)
 
-    SnapshotJob(spark, work, list(specs), apply, tables.applied).run(root, trigger)
-    return tables
 
+def stat_feed_upsert_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Stored stats merged with every stat snapshot, last line and latest snapshot winning.
 
-def stat_feed_upsert_stream(spark: SparkSession, root: str, trigger: dict | None = None,
-                            work: str | None = None) -> DataFrame:
-    """Stored stats merged with every stat snapshot, last line and latest snapshot winning."""
-    tables = _upsert_stream(spark, root, [STATS], trigger, work, "stat_feed_upsert_stream")
-    return tables.latest()["player_stats"]
+    New lines are appended and nothing stored is rewritten; the winner for each key is chosen when
+    the table is read.
+    """
+    lines = arrived(spark, root, [STATS], work or new_run_dir(spark, "stat_feed_upsert_stream"))
+    return _latest(spark, root, STATS, lines[STATS.feed])
 
 
-def live_league_table_stream(spark: SparkSession, root: str, trigger: dict | None = None,
-                             work: str | None = None) -> DataFrame:
+def live_league_table_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Season standings kept current as match snapshots arrive (corrections retract old results)."""
-    tables = _upsert_stream(spark, root, [MATCHES], trigger, work, "live_league_table_stream")
-    return league.league_table(tables.latest()["match_results"])
+    lines = arrived(spark, root, [MATCHES], work or new_run_dir(spark, "live_league_table_stream"))
+    return league.league_table(_latest(spark, root, MATCHES, lines[MATCHES.feed]))
 
 
-def running_top_scorers_stream(spark: SparkSession, root: str, trigger: dict | None = None,
-                               work: str | None = None) -> DataFrame:
+def running_top_scorers_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """The top-scorer list over players and stats merged with every snapshot."""
-    tables = _upsert_stream(spark, root, [PLAYERS, STATS], trigger, work, "running_top_scorers_stream")
-    latest = tables.latest()
-    return analytics.top_scorers(latest["player_stats"], latest["players"])
+    lines = arrived(spark, root, [PLAYERS, STATS], work or new_run_dir(spark, "running_top_scorers_stream"))
+    return analytics.top_scorers(_latest(spark, root, STATS, lines[STATS.feed]),
+                                 _latest(spark, root, PLAYERS, lines[PLAYERS.feed]))
 
 
 def card_violation_alerts_stream(spark: SparkSession, root: str, trigger: dict | None = None,
@@ -102,64 +105,41 @@ def card_violation_alerts_stream(spark: SparkSession, root: str, trigger: dict |
     return spark.read.schema(alerts.schema).parquet(f"{work}/alerts")
 
 
-LATE_SCHEMA = "snapshot_id INT, line_no BIGINT, stat_id BIGINT, match_id BIGINT, match_date DATE, lag_days INT"
-
-
-def late_stat_lines_stream(spark: SparkSession, root: str, grace_days: int = 7,
-                           trigger: dict | None = None, work: str | None = None) -> DataFrame:
-    """Route appearance lines arriving more than ``grace_days`` after their match to a late table.
+def late_stat_lines_stream(spark: SparkSession, root: str, grace_days: int = 7, work: str | None = None) -> DataFrame:
+    """Appearance lines that arrive more than ``grace_days`` after their match, in a table of their own.
 
-    A line's match date comes from the matches merged with the match
-    snapshots up to and including the line's own snapshot.
+    A line's match date is that of the match's version in force at the line's snapshot: the last line
+    of the latest match snapshot up to it, or else the stored row.
     """
     work = work or new_run_dir(spark, "late_stat_lines_stream")
-    tables = VersionedTables(spark, f"{work}/tables",
-                             {"match_results": read_table(spark, root, "match_results")})
-
-    def apply(spark: SparkSession, lines: dict[str, DataFrame], sid: int) -> None:
-        state = tables.latest(before=sid)
-        matches = merge.upsert(state["match_results"], feedlib.incoming(lines[MATCHES.feed], MATCHES, sid),
-                               "match_id")
-        parsed = feedlib.ingest(lines[STATS.feed], STATS, keep_ts=True)
-        dated = parsed.join(matches.select("match_id", "match_date"), on="match_id", how="inner") \
+    lines = arrived(spark, root, [MATCHES, STATS], work)
+    sent = feedlib.keep_last(feedlib.ingest(lines[MATCHES.feed], MATCHES), MATCHES.key)
+    stored = read_table(spark, root, MATCHES.name).select("match_id", "match_date", F.lit(None).cast("int").alias("since"))
+    versions = sent.select("match_id", "match_date", F.col("snapshot_id").alias("since")).union(stored)
+    until = F.lead("since").over(Window.partitionBy("match_id").orderBy(F.col("since").asc_nulls_first()))
+    dated = feedlib.ingest(lines[STATS.feed], STATS, keep_ts=True).join(versions.withColumn("until", until), "match_id")
+    in_force = ((F.col("since").isNull() | (F.col("since") <= F.col("snapshot_id")))
+                & (F.col("until").isNull() | (F.col("until") > F.col("snapshot_id"))))
+    late = (dated.where(in_force)
             .withColumn("lag_days", F.datediff(F.to_date("snapshot_ts"), F.col("match_date")).cast("int"))
-        late = dated.filter(F.col("lag_days") > grace_days).select(
-            "snapshot_id", "line_no", "stat_id", "match_id", "match_date", "lag_days")
-        tables.publish(sid, {"match_results": matches, "late_lines": late})
-
-    SnapshotJob(spark, work, [MATCHES, STATS], apply, tables.applied).run(root, trigger)
-    return tables.every_version("late_lines", LATE_SCHEMA)
-
-
-VOLUME_SCHEMA = ("feed STRING, snapshot_id INT, snapshot_ts TIMESTAMP, lines BIGINT, rejected BIGINT, "
-                 "distinct_keys BIGINT")
-
-
-def feed_volume_by_snapshot_stream(spark: SparkSession, root: str, trigger: dict | None = None,
-                                   work: str | None = None) -> DataFrame:
-    """Per feed and snapshot: lines, rejected lines and distinct parsed keys.
-
-    A snapshot's window closes when the snapshot has arrived in every feed;
-    its counts are then computed once over its staged lines and published.
-    """
-    work = work or new_run_dir(spark, "feed_volume_by_snapshot_stream")
-    tables = VersionedTables(spark, f"{work}/tables", {})
-
-    def apply(spark: SparkSession, lines: dict[str, DataFrame], sid: int) -> None:
-        parts = []
-        for spec in ENTITIES:
-            raw = lines[spec.feed]
-            parsed = feedlib.ingest(raw, spec)
-            total = raw.groupBy("snapshot_id").agg(F.max("snapshot_ts").alias("snapshot_ts"),
-                                                   F.count(F.lit(1)).alias("lines"))
-            good = parsed.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("_ok"),
-                                                     F.count_distinct(spec.key).alias("distinct_keys"))
-            parts.append(total.join(good, on="snapshot_id", how="left").select(
-                F.lit(spec.feed).alias("feed"), "snapshot_id", "snapshot_ts", "lines",
-                (F.col("lines") - F.coalesce("_ok", F.lit(0))).alias("rejected"),
-                F.coalesce("distinct_keys", F.lit(0)).cast("long").alias("distinct_keys")))
-        from functools import reduce
-        tables.publish(sid, {"volume": reduce(DataFrame.unionByName, parts)})
-
-    SnapshotJob(spark, work, list(ENTITIES), apply, tables.applied).run(root, trigger)
-    return tables.every_version("volume", VOLUME_SCHEMA)
+            .where(F.col("lag_days") > grace_days)
+            .select("snapshot_id", "line_no", "stat_id", "match_id", "match_date", "lag_days"))
+    folder = new_run_dir(spark, "late_stat_lines")
+    late.write.parquet(folder)
+    return spark.read.schema(late.schema).parquet(folder)
+
+
+def feed_volume_by_snapshot_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Per feed and snapshot: lines, rejected lines and distinct parsed keys; absent feeds have no row."""
+    lines = arrived(spark, root, list(ENTITIES), work or new_run_dir(spark, "feed_volume_by_snapshot_stream"))
+    parts = []
+    for spec in ENTITIES:
+        raw = lines[spec.feed]
+        total = raw.groupBy("snapshot_id").agg(F.max("snapshot_ts").alias("snapshot_ts"), F.count(F.lit(1)).alias("lines"))
+        good = feedlib.ingest(raw, spec).groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("parsed"),
+                                                                   F.count_distinct(spec.key).alias("distinct_keys"))
+        parts.append(total.join(good, on="snapshot_id", how="left").select(
+            F.lit(spec.feed).alias("feed"), "snapshot_id", "snapshot_ts", "lines",
+            (F.col("lines") - F.coalesce("parsed", F.lit(0))).alias("rejected"),
+            F.coalesce("distinct_keys", F.lit(0)).cast("long").alias("distinct_keys")))
+    return reduce(DataFrame.unionByName, parts)

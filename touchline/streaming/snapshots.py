@@ -1,142 +1,38 @@
-"""Apply feed snapshots as they arrive, exactly once, in snapshot order.
+"""Arrival of feed files, exactly once, however many there are and in whatever order.
 
-The feeds of a job are read as file streams and unioned into one stream of
-lines (``feed``, snapshot metadata, the raw fields as a map).  Each
-micro-batch is handled by ``foreachBatch``:
-
-1. its lines are staged under the job folder, keyed by batch id (a replayed
-   batch is recognised by its marker and not staged twice);
-2. every snapshot that all the job's feeds now hold and that is not yet
-   applied is applied in increasing ``snapshot_id``, each from the state
-   published by the one before, and published by an atomic marker.
-
-The streaming checkpoint records which files were consumed; the markers
-record which snapshots were applied.  Stopping at any point and restarting
-therefore neither skips nor repeats a snapshot.  A snapshot is assumed to
-arrive whole (one file per feed and snapshot), which is how snapshot
-extracts are delivered.
+A feed is read as a file stream and its lines are appended to the job's folder through the Parquet
+file sink.  The stream's checkpoint and the sink's commit log make each file count once, also when a
+run stops half-way and starts again.  What the lines mean is decided when they are read back: the
+snapshot and line number that each line carries order them, not the time of arrival.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from touchline.schemas import EntitySpec
 from touchline.sources import sinks
 
-Apply = Callable[[SparkSession, dict[str, DataFrame], int], None]
-
 
 def stream_feed(spark: SparkSession, root: str, spec: EntitySpec) -> DataFrame:
-    """A file stream over one feed below ``root`` (a folder of snapshot files or one file)."""
+    """A file stream over one feed below ``root`` (a folder of files or one file)."""
     path = f"{root.rstrip('/')}/{spec.feed}.parquet"
-    reader = spark.readStream.schema(spec.feed_schema).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(spec.feed_schema)
     if sinks.is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{spec.feed}.parquet").parquet(root)
 
 
-def as_lines(stream: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Feed rows in a common layout so that several feeds form one stream."""
-    fields = F.create_map(*[x for f in spec.fields for x in (F.lit(f.header), F.col(f.header))])
-    return stream.select(F.lit(spec.feed).alias("feed"), "snapshot_id", "line_no", "snapshot_ts",
-                         fields.alias("fields"))
-
-
-def feed_lines(lines: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Staged lines of one feed back in its own layout."""
-    return lines.filter(F.col("feed") == spec.feed).select(
-        "snapshot_id", "line_no", "snapshot_ts", *[F.col("fields")[f.header].alias(f.header)
-                                                   for f in spec.fields])
-
-
-class SnapshotJob:
-    """Bookkeeping of one restartable snapshot stream below ``work``."""
-
-    def __init__(self, spark: SparkSession, work: str, specs: list[EntitySpec], apply: Apply,
-                 applied: Callable[[], set[int]]):
-        self.spark, self.work, self.specs = spark, work.rstrip("/"), specs
-        self.apply, self.applied = apply, applied
-
-    def _staged_marker(self, batch_id: int) -> str:
-        return f"{self.work}/staged/batch={batch_id:09d}"
-
-    def staged(self) -> DataFrame | None:
-        folders = []
-        for name in sinks.list_dir(self.spark, f"{self.work}/staged"):
-            folder = sinks.read_marker(self.spark, f"{self.work}/staged/{name}")
-            if folder:
-                folders.append(folder)
-        if not folders:
-            return None
-        return self.spark.read.parquet(*folders)
-
-    def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if sinks.read_marker(self.spark, self._staged_marker(batch_id)) is None:
-            folder = f"{self.work}/lines/batch={batch_id:09d}/attempt={uuid.uuid4().hex}"
-            batch.write.mode("errorifexists").parquet(folder)
-            sinks.write_marker(self.spark, self._staged_marker(batch_id), folder)
-        lines = self.staged()
-        if lines is None:
-            return
-        # Snapshot ids held by every feed of the job: a tiny aggregate.
-        present = (lines.groupBy("snapshot_id").agg(F.count_distinct("feed").alias("_feeds"))
-                   .filter(F.col("_feeds") == len(self.specs)).select("snapshot_id").collect())
-        done = self.applied()
-        for sid in sorted(r.snapshot_id for r in present):
-            if sid in done:
-                continue
-            of_s = lines.filter(F.col("snapshot_id") == sid)
-            self.apply(self.spark, {s.feed: feed_lines(of_s, s) for s in self.specs}, sid)
-
-    def run(self, root: str, trigger: dict | None = None, timeout: float | None = None) -> None:
-        """Run the stream; by default until every available file is consumed."""
-        streams = [as_lines(stream_feed(self.spark, root, s), s) for s in self.specs]
-        union = reduce(DataFrame.unionByName, streams)
-        writer = (union.writeStream.foreachBatch(self.on_batch)
-                  .option("checkpointLocation", f"{self.work}/checkpoint"))
-        writer = writer.trigger(**(trigger or {"availableNow": True}))
-        query = writer.start()
-        query.awaitTermination(timeout)
-        if query.exception() is not None:
-            raise query.exception()
-
-
-class VersionedTables:
-    """Published versions of a set of tables, one version per applied snapshot."""
-
-    def __init__(self, spark: SparkSession, work: str, base: dict[str, DataFrame]):
-        self.spark, self.work, self.base = spark, work.rstrip("/"), base
-
-    def marker(self, sid: int) -> str:
-        return f"{self.work}/published/snapshot={sid:09d}"
-
-    def applied(self) -> set[int]:
-        return {int(n.split("=", 1)[1]) for n in sinks.list_dir(self.spark, f"{self.work}/published")
-                if n.startswith("snapshot=")}
-
-    def latest(self, before: int | None = None) -> dict[str, DataFrame]:
-        ids = sorted(s for s in self.applied() if before is None or s < before)
-        if not ids:
-            return dict(self.base)
-        folder = sinks.read_marker(self.spark, self.marker(ids[-1]))
-        return {name: self.spark.read.schema(df.schema).parquet(f"{folder}/{name}")
-                for name, df in self.base.items()}
-
-    def every_version(self, name: str, schema) -> DataFrame:
-        """Union of table ``name`` over all published versions (per-snapshot outputs)."""
-        folders = [sinks.read_marker(self.spark, self.marker(sid)) for sid in sorted(self.applied())]
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{f}/{name}" for f in folders])
+def arrived(spark: SparkSession, root: str, specs: list[EntitySpec], work: str) -> dict[str, DataFrame]:
+    """Take in all files of the feeds that are there by now; return every line that ever arrived.
 
-    def publish(self, sid: int, tables: dict[str, DataFrame]) -> None:
-        folder = f"{self.work}/versions/snapshot={sid:09d}/attempt={uuid.uuid4().hex}"
-        for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(f"{folder}/{name}")
-        sinks.write_marker(self.spark, self.marker(sid), folder)
+    Called again with the same ``work`` folder it reads only the files that are new.
+    """
+    queries = [stream_feed(spark, root, spec).writeStream.format("parquet").option("path", f"{work}/lines/{spec.feed}")
+               .option("checkpointLocation", f"{work}/checkpoints/{spec.feed}").trigger(availableNow=True).start()
+               for spec in specs]
+    for query in queries:
+        query.awaitTermination()
+    return {spec.feed: spark.read.schema(spec.feed_schema).parquet(f"{work}/lines/{spec.feed}")
+            if sinks.list_dir(spark, f"{work}/lines/{spec.feed}") else spark.createDataFrame([], spec.feed_schema)
+            for spec in specs}
