@@ -178,14 +178,15 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """doc_id, n_words, n_removed and ``kept``, the words left, one space apart.
+    """doc_id (long), n_words, n_removed and ``kept``, the words left, one space apart.
 
     A word goes if some window of ``window`` words around it also starts earlier: in a document with
     a smaller id, or before it in the same one.  Windows are judged on the whole input.  Words are
     runs of characters other than ASCII white space; a null text has none.  Rows without a doc_id
     are compared with nothing and kept whole.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    # Plain columns: both joins then read the same shuffle of the texts.
+    docs = docs.select("doc_id", "text")
     named, nameless = docs.where(F.col("doc_id").isNotNull()), docs.where(F.col("doc_id").isNull())
     repeats = repeated_windows(named, window)
 
