@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.llm.common import materialised
+
 SLOT_SECONDS = 3_600
 # Headers that describe the stored body or one connection; a revisit does not change them.
 KEPT_HEADERS = (
@@ -48,6 +50,18 @@ def latest_responses(records: DataFrame) -> DataFrame:
             .withColumn("known", F.coalesce("known", "carried")).drop("carried", "slot"))
 
 
+def one_for_each(rows: DataFrame, key: str) -> DataFrame:
+    """The rows with one for each key.  Only rows whose key repeats are gathered by it.
+
+    The join that follows then has a plain shuffle on both sides, so a response with very many
+    revisits is split over tasks.
+    """
+    repeated = materialised(rows.groupBy(key).count().where(F.col("count") > 1).select(key))
+    if repeated.isEmpty():
+        return rows
+    return rows.join(repeated, key, "left_anti").union(rows.join(repeated, key, "left_semi").dropDuplicates([key]))
+
+
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """One row for each revisit, with the body and headers that the client would have seen.
 
@@ -57,20 +71,19 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     "unknown" without such a response, a URL or a time.  Only resolved rows have refers_to, payload
     and merged headers; the others keep their own headers.  Records of one time are ordered by id.
     """
-    named = records.select("record_id", "url", "ts", "status", lower_names(F.col("headers")).alias("headers"))
-    facts = (named.where(F.col("status").isin(200, 304))
-             .withColumns({"page": canonical_url(F.col("url")), "is_full": F.col("status") == 200,
-                           "etag": F.regexp_replace(F.col("headers")["etag"], "^W/", ""), "modified": F.col("headers")["last-modified"]}))
-    placed = facts.where(F.col("page").isNotNull() & F.col("ts").isNotNull())
-    asof = latest_responses(placed.select("record_id", "page", "ts", "is_full", "etag", "modified"))
+    facts = (records.where(F.col("status").isin(200, 304))
+             .select("record_id", "url", "ts", canonical_url(F.col("url")).alias("page"), (F.col("status") == 200).alias("is_full"),
+                     lower_names(F.col("headers")).alias("headers"))
+             .withColumns({"etag": F.regexp_replace(F.col("headers")["etag"], "^W/", ""), "modified": F.col("headers")["last-modified"],
+                           "headers": F.when(~F.col("is_full"), F.col("headers"))}))
+    placed = F.col("page").isNotNull() & F.col("ts").isNotNull()
+    found = latest_responses(facts.where(placed)).unionByName(facts.where(~placed & ~F.col("is_full")), allowMissingColumns=True)
     same = F.coalesce(F.col("etag") == F.col("known.etag"), F.col("modified") == F.col("known.modified"), F.lit(True))
-    matched = asof.groupBy("record_id").agg(F.first(F.when(F.col("known").isNotNull(), F.struct(F.col("known.record_id").alias("refers_to"), same.alias("same")))).alias("match"))
-    revisits = (facts.where(~F.col("is_full")).select("record_id", "url", "ts", "headers").join(matched, "record_id", "left")
-                .withColumn("outcome", F.when(F.col("match").isNull(), "unknown").when(F.col("match.same"), "resolved").otherwise("changed"))
-                .withColumn("refers_to", F.when(F.col("outcome") == "resolved", F.col("match.refers_to"))).drop("match"))
-    bodies = (records.where(F.col("status") == 200)
-              .select(F.col("record_id").alias("refers_to"), lower_names(F.col("headers")).alias("stored"), "payload")
-              .join(revisits.select("refers_to").distinct(), "refers_to", "left_semi").dropDuplicates(["refers_to"]))
+    revisits = (found.withColumn("outcome", F.when(F.col("known").isNull(), "unknown").when(same, "resolved").otherwise("changed"))
+                .select("record_id", "url", "ts", "headers", "outcome",
+                        F.when(F.col("outcome") == "resolved", F.col("known.record_id")).alias("refers_to")))
+    bodies = one_for_each(records.where(F.col("status") == 200).select(
+        F.col("record_id").alias("refers_to"), lower_names(F.col("headers")).alias("stored"), "payload"), "refers_to")
     news = F.map_filter("headers", lambda name, _: ~name.isin(*KEPT_HEADERS))
     old = F.map_filter("stored", lambda name, _: ~F.map_contains_key(news, name))
     return (revisits.join(bodies, "refers_to", "left")
