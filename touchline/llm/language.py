@@ -6,10 +6,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.common import held_out, in_slices, table
+from touchline.llm.common import held_out, in_slices, materialised, table
 
 GRAMS = 1 << 14
 LONGEST_GRAM = 4
@@ -30,52 +30,59 @@ def mark_grams(text: str, row: np.ndarray) -> None:
 
 
 def presence(texts: list[str]) -> np.ndarray:
-    """A row of unit length for each text."""
-    rows = np.zeros((len(texts), GRAMS), np.float32)
+    """For each text, which n-grams occur."""
+    rows = np.zeros((len(texts), GRAMS), np.uint8)
     for text, row in zip(texts, rows, strict=True):
         mark_grams(text, row)
-    return rows / np.sqrt(rows.sum(axis=1, keepdims=True))
+    return rows
+
+
+def of_unit_length(rows: np.ndarray) -> np.ndarray:
+    return rows / np.sqrt(rows.sum(axis=1, keepdims=True, dtype=np.float32))
+
+
+def unpacked(grams: list[bytes]) -> np.ndarray:
+    """Rows of unit length from n-grams kept as single bits."""
+    return of_unit_length(np.unpackbits(np.frombuffer(b"".join(grams), np.uint8).reshape(-1, GRAMS // 8), axis=1))
 
 
 @dataclass
 class LanguageModel:
-    """Landmark texts and, for each language, their weights in its ridge regression."""
+    """For each language a column with a weight for every n-gram: its landmarks, times their weights."""
 
     languages: list[str]
-    landmarks: np.ndarray
     weights: np.ndarray
 
     def predict(self, texts: list[str]) -> tuple[list[str], list[float]]:
         if not texts or not self.languages:
             return [UNKNOWN] * len(texts), [0.0] * len(texts)
-        found = presence(texts) @ self.landmarks.T @ self.weights
+        found = of_unit_length(presence(texts)) @ self.weights
         best = found.argmax(axis=1)
         lettered = [any(map(str.isalpha, text)) for text in texts]
         return ([self.languages[i] if some else UNKNOWN for i, some in zip(best, lettered, strict=True)],
                 [float(min(max(row[i], 0), 1)) if some else 0.0 for row, i, some in zip(found, best, lettered, strict=True)])
 
 
-def fit(examples: list[tuple[str, np.ndarray]], ridge: float = 1e-3) -> LanguageModel:
-    """Kernel ridge regression, one language against the rest, in the span of the landmarks (Nystroem)."""
+def fit(landmarks: np.ndarray, examples: list[tuple[str, np.ndarray]], ridge: float = 1e-3) -> LanguageModel:
+    """Kernel ridge regression, one language against the rest, in the span of the landmarks (Nystroem).
+
+    An example is a language and the kernel of its text with every landmark.
+    """
     languages = sorted({lang for lang, _ in examples})
-    if not languages:
-        return LanguageModel([], np.zeros((0, GRAMS), np.float32), np.zeros((0, 0), np.float32))
-    rows = np.stack([row for _, row in examples])
     target = np.array([[lang == known for known in languages] for lang, _ in examples], float)
-    chosen = np.concatenate([np.flatnonzero(target[:, i])[:LANDMARKS_PER_LANGUAGE] for i in range(len(languages))])
-    landmarks = rows[chosen]
-    between, among = (rows @ landmarks.T).astype(float), (landmarks @ landmarks.T).astype(float)
+    between, among = np.stack([row for _, row in examples]).astype(float), (landmarks @ landmarks.T).astype(float)
     # Each language counts alike, however many examples it has.
     share = (target / target.sum(axis=0)).sum(axis=1, keepdims=True) / len(languages)
-    system = between.T @ (share * between) + ridge * among + 1e-8 * np.eye(len(chosen))
-    return LanguageModel(languages, landmarks, np.linalg.solve(system, between.T @ (share * target)).astype(np.float32))
+    system = between.T @ (share * between) + ridge * among + 1e-8 * np.eye(len(landmarks))
+    return LanguageModel(languages, landmarks.T @ np.linalg.solve(system, between.T @ (share * target)).astype(np.float32))
 
 
 def train(docs: DataFrame) -> LanguageModel:
     """Learn from text and lang of documents outside the held-out fifth.
 
-    About EXAMPLES_PER_LANGUAGE texts of each language are drawn by a hash of the id.  Rows without
-    a language or without a letter are no examples.
+    About EXAMPLES_PER_LANGUAGE texts of each language are drawn by a hash of the id; the first ones
+    by id are its landmarks.  Rows without a language or without a letter are no examples.  The
+    driver gets the landmarks, and one number for each example and landmark.
     """
     learned = docs.where(~held_out("doc_id") & F.col("lang").isNotNull() & F.col("text").rlike("\\p{L}")).select("doc_id", "lang", "text")
     rates = F.broadcast(learned.groupBy("lang").agg((EXAMPLES_PER_LANGUAGE / F.count(F.lit(1)) * 1_000_000).alias("rate")))
@@ -83,14 +90,26 @@ def train(docs: DataFrame) -> LanguageModel:
 
     def grams(batches):
         for batch in in_slices(batches):
-            packed = np.packbits(presence(batch.column("text").to_pylist()) > 0, axis=1)
+            packed = np.packbits(presence(batch.column("text").to_pylist()), axis=1)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("lang"), pa.array([row.tobytes() for row in packed], pa.binary())],
                                              ["doc_id", "lang", "grams"])
 
-    rows = drawn.select(F.col("doc_id").cast("long"), "lang", "text").mapInArrow(grams, "doc_id long, lang string, grams binary").collect()
-    examples = [(row["lang"], np.unpackbits(np.frombuffer(row["grams"], np.uint8)).astype(np.float32))
-                for row in sorted(rows, key=lambda row: (row["lang"], row["doc_id"]))]
-    return fit([(lang, row / np.sqrt(row.sum())) for lang, row in examples])
+    examples = materialised(drawn.select(F.col("doc_id").cast("long"), "lang", "text").mapInArrow(grams, "doc_id long, lang string, grams binary"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("doc_id", "grams"))
+    chosen = [bytes(row["grams"]) for row in examples.withColumn("place", place).where(F.col("place") <= LANDMARKS_PER_LANGUAGE)
+              .orderBy("lang", "place").collect()]
+    if not chosen:
+        return LanguageModel([], np.zeros((GRAMS, 0), np.float32))
+
+    def kernels(batches):
+        landmarks = unpacked(chosen)
+        for batch in in_slices(batches):
+            if batch.num_rows:
+                found = unpacked(batch.column("grams").to_pylist()) @ landmarks.T
+                yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array([row.tobytes() for row in found], pa.binary())], ["lang", "kernel"])
+
+    rows = examples.orderBy("lang", "doc_id", "grams").mapInArrow(kernels, "lang string, kernel binary").collect()
+    return fit(unpacked(chosen), [(row["lang"], np.frombuffer(row["kernel"], np.float32)) for row in rows])
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
