@@ -29,3 +29,16 @@ def test_csv_snapshot_binds_by_header_and_keeps_file_order(spark):
     assert rejects == [("DateOfBirth", "2019-05-32"), ("MarketValue", "1,250,000")]
     assert parsed.filter(parsed.player_id == 10).count() == 2
     assert raw.select("snapshot_ts").first()[0] == dt.datetime(2025, 1, 1, 0, 0)
+
+
+def test_several_csv_files_are_numbered_one_after_the_other(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    # Made-up rows; the later file is the shorter one, so its lines would win only by file order.
+    for name, lines in (("part-a.csv", ["10,Ana", "20,Bo", "30,Cy", "10,Anna"]), ("part-b.csv", ["10,Anita", "20,Bob"])):
+        with open(os.path.join(folder, name), "w") as f:
+            f.write("\n".join(["PlayerID,Name", *lines]) + "\n")
+    raw = feeds.read_csv_snapshot(spark, folder, PLAYERS, 1, "2025-01-01 00:00:00")
+    assert [r.Name for r in raw.orderBy("line_no").collect()] == ["Ana", "Bo", "Cy", "Anna", "Anita", "Bob"]
+    assert raw.select("line_no").distinct().count() == 6
+    last = feeds.keep_last(feeds.ingest(raw, PLAYERS), "player_id").collect()
+    assert {r.player_id: r.player_name for r in last} == {10: "Anita", 20: "Bob", 30: "Cy"}

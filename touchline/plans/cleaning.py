@@ -215,13 +215,20 @@ def cleaning_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def record_counts(spark: SparkSession, root: str, snapshot_id: int = DEFAULT_SNAPSHOT) -> DataFrame:
-    """Incoming line counts against stored row counts after merge and quarantine."""
+    """Incoming line counts against stored row counts after merge and quarantine.
+
+    Only keys are merged, and the player of transfers and stats, which decides on quarantine.
+    """
     players = read_table(spark, root, "players")
     pairs = []
     for spec in RECORD_COUNT_ORDER:
-        lines = _feed(spark, root, spec).filter(F.col("snapshot_id") == snapshot_id)
-        merged = upserted(spark, root, spec, snapshot_id)
-        if spec in (TRANSFERS, STATS):
+        checked = spec in (TRANSFERS, STATS)
+        needed = [spec.key, "player_id"] if checked else [spec.key]
+        feed = _feed(spark, root, spec)
+        lines = feed.filter(F.col("snapshot_id") == snapshot_id)
+        merged = merge.upsert(read_table(spark, root, spec.name).select(*needed),
+                              feeds.incoming(feed, spec, snapshot_id).select(*needed), spec.key)
+        if checked:
             merged, _ = quality.split_orphans(merged, players, "player_id", "player_id",
                                               quality.PLAYER_FK_REASON)
         pairs.append((spec.label, lines, merged))

@@ -133,24 +133,26 @@ def longest_unbeaten_run(matches: DataFrame) -> DataFrame:
     Gaps and islands: within a team's ordered matches, the running number of
     losses so far is constant along an unbeaten stretch, so it labels the
     run; runs are then plain aggregates.  Ties keep the earliest run.
+
+    Losses are counted within a team's month and carried over its months, so no
+    task orders a team's whole history.  Matches without a date come first.
     """
-    r = team_results(matches)
-    order = Window.partitionBy("team_id").orderBy("match_date", "match_id") \
+    lost = F.col("result") == "L"
+    r = team_results(matches).withColumn("_month", F.coalesce(F.trunc("match_date", "month"), F.lit("0001-01-01").cast("date")))
+    in_month = Window.partitionBy("team_id", "_month").orderBy("match_date", "match_id") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    labelled = r.withColumn("_losses", F.sum(F.when(F.col("result") == "L", 1).otherwise(0)).over(order))
-    runs = (labelled.filter(F.col("result") != "L")
-            .groupBy("team_id", "_losses").agg(
-                F.count(F.lit(1)).alias("_len"),
-                F.min(F.struct("match_date", "match_id")).alias("_first"),
-                F.max(F.struct("match_date", "match_id")).alias("_last")))
-    longest = runs.groupBy("team_id").agg(F.max("_len").alias("_max"))
-    earliest = (runs.join(longest, on="team_id").filter(F.col("_len") == F.col("_max"))
-                .groupBy("team_id").agg(F.min(F.struct("_first", "_last")).alias("_r"), F.max("_len").alias("_len")))
-    teams = r.select("team_id").distinct()
-    return (teams.join(earliest, on="team_id", how="left")
-            .select("team_id", F.coalesce(F.col("_len"), F.lit(0)).cast("int").alias("longest_run"),
-                    F.col("_r._first.match_date").alias("run_start"),
-                    F.col("_r._last.match_date").alias("run_end")))
+    earlier = Window.partitionBy("team_id").orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (r.groupBy("team_id", "_month").agg(F.count_if(lost).alias("_n"))
+               .select("team_id", "_month", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    labelled = (r.withColumn("_losses", F.count_if(lost).over(in_month)).join(carried, ["team_id", "_month"])
+                .withColumn("_losses", F.col("_losses") + F.col("_before")))
+    at = F.when(~lost, F.struct("match_date", "match_id"))
+    runs = labelled.groupBy("team_id", "_losses").agg(
+        F.count_if(~lost).alias("_len"), F.min(at).alias("_first"), F.max(at).alias("_last"))
+    longest = runs.groupBy("team_id").agg(F.min(F.struct((-F.col("_len")).alias("_neg"), "_first", "_last")).alias("_r"))
+    return longest.select("team_id", (-F.col("_r._neg")).cast("int").alias("longest_run"),
+                          F.col("_r._first.match_date").alias("run_start"),
+                          F.col("_r._last.match_date").alias("run_end"))
 
 
 def monthly_goal_trend(matches: DataFrame) -> DataFrame:

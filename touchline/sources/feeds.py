@@ -22,6 +22,8 @@ META = FEED_META.fieldNames()
 MISSING_KEY = "missing key"
 BAD_VALUE = "bad value"
 
+FILE_STRIDE = 1 << 40
+
 
 def _raw(feed: DataFrame, header: str) -> Column:
     # Bind by header name; a header absent from the file reads as all-missing.
@@ -126,20 +128,26 @@ def read_csv_snapshot(spark: SparkSession, path: str, spec: EntitySpec, snapshot
     """Read CSV snapshot files into feed layout.
 
     Every field is read as text and bound by header name, so reordered or
-    extra columns are harmless.  ``line_no`` follows file order without a
-    global sort: it is the byte offset where the line's input split starts
+    extra columns are harmless.  ``line_no`` follows the files by name and the
+    lines within them, without a global sort: it is the file's rank times
+    ``FILE_STRIDE``, plus the byte offset where the line's input split starts,
     plus the line's position inside that split.  A split of ``b`` bytes holds
-    fewer than ``b`` lines, so numbers grow strictly through each file; the
-    numbering window is partitioned by split, which bounds every group.
+    fewer than ``b`` lines, so numbers grow strictly; the numbering window is
+    partitioned by split, which bounds every group.  Files are ranked from
+    their names alone, one row for each.
     """
     raw = (spark.read.option("header", True).option("inferSchema", False)
            .option("mode", "PERMISSIVE")
            .csv(path))
+    files = (spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("_file"))
+             .withColumn("_rank", F.row_number().over(Window.orderBy("_file")) - 1))
     split = Window.partitionBy("_file", "_start").orderBy("_pos")
     numbered = (raw.withColumn("_file", F.col("_metadata.file_path"))
                 .withColumn("_start", F.col("_metadata.file_block_start"))
                 .withColumn("_pos", F.monotonically_increasing_id())
-                .withColumn("_line_no", F.col("_start") + F.row_number().over(split)))
+                .withColumn("_position", F.col("_start") + F.row_number().over(split))
+                .join(files, "_file")
+                .withColumn("_line_no", F.col("_rank") * F.lit(FILE_STRIDE) + F.col("_position")))
     cols = [F.lit(snapshot_id).cast("int").alias("snapshot_id"),
             F.col("_line_no").cast("long").alias("line_no"),
             F.lit(snapshot_ts).cast("timestamp").alias("snapshot_ts")]
