@@ -1,6 +1,6 @@
 import pytest
 
-from touchline.plans import analytics, league, players, profile, transfers
+from touchline.plans import analytics, history, league, players, profile, transfers
 from touchline.plans.reference_sql import statement
 from tests.helpers import assert_same_rows, rows_of
 
@@ -20,6 +20,10 @@ JOBS = {
     "referee_discipline": league.referee_discipline_job,
     "team_goal_record": league.team_goal_record_job,
     "referee_home_bias": league.referee_home_bias_job,
+    "referee_card_trend": league.referee_card_trend_job,
+    "match_goal_surplus": league.match_goal_surplus_job,
+    "player_versions": history.player_versions_job,
+    "player_club_spells": history.player_club_spells_job,
     "player_season_totals": players.player_season_totals_job,
     "goals_per_90_leaders": players.goals_per_90_leaders_job,
     "discipline_leaders": players.discipline_leaders_job,

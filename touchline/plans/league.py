@@ -177,6 +177,30 @@ def referee_discipline(matches: DataFrame, stats: DataFrame) -> DataFrame:
                               (F.col("yellow_cards") + F.col("red_cards")) / F.col("matches"))
 
 
+def referee_card_trend(matches: DataFrame, stats: DataFrame) -> DataFrame:
+    """Cards per match of each referee and season, beside the referee's latest earlier season.
+
+    Matches without a date form the season null, which neither has nor is a previous season.
+    """
+    cards = stats.where("match_id is not null").groupBy("match_id").agg(
+        F.sum("yellow_cards").alias("yellow_cards"), F.sum("red_cards").alias("red_cards"))
+    officiated = matches.where("referee is not null").select("match_id", "referee", F.year("match_date").alias("season"))
+    totals = officiated.join(cards, "match_id", "left").groupBy("referee", "season").agg(
+        F.count(F.lit(1)).alias("matches"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("yellow_cards", "red_cards")])
+    seasons = Window.partitionBy("referee", F.col("season").isNull()).orderBy("season")
+    return (totals.withColumn("cards_per_match", (F.col("yellow_cards") + F.col("red_cards")) / F.col("matches"))
+            .withColumn("previous_cards_per_match", F.lag("cards_per_match").over(seasons)))
+
+
+def match_goal_surplus(matches: DataFrame, stats: DataFrame) -> DataFrame:
+    """Matches whose players are credited with more goals than the score holds."""
+    credited = stats.where("match_id is not null").groupBy("match_id").agg(F.sum("goals").alias("player_goals"))
+    scored = matches.select("match_id", (F.col("home_team_score") + F.col("away_team_score")).cast("long").alias("score_goals"))
+    return (scored.where("score_goals is not null").join(credited, "match_id")
+            .withColumn("surplus", F.col("player_goals") - F.col("score_goals")).where("surplus > 0")
+            .select("match_id", "score_goals", "player_goals", "surplus"))
+
+
 def team_goal_record(matches: DataFrame) -> DataFrame:
     """All-time goals for and against per team, with goal difference and clean sheets."""
     r = team_results(matches)
@@ -251,3 +275,11 @@ def referee_home_bias(matches: DataFrame) -> DataFrame:
 
 def referee_home_bias_job(spark: SparkSession, root: str) -> DataFrame:
     return referee_home_bias(_matches(spark, root))
+
+
+def referee_card_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    return referee_card_trend(read_table(spark, root, "match_results"), read_table(spark, root, "player_stats"))
+
+
+def match_goal_surplus_job(spark: SparkSession, root: str) -> DataFrame:
+    return match_goal_surplus(read_table(spark, root, "match_results"), read_table(spark, root, "player_stats"))
