@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import re
-from math import atanh, erfc, log10, sqrt
+from math import exp, lgamma, log, log10
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.common import in_slices, materialised, table
+from touchline.llm.common import in_slices, materialised, table, utf8
 
 KINDS = ("assign", "access", "hex", "random")
 PATTERNS = (
@@ -19,8 +19,9 @@ PATTERNS = (
     (re.compile(r"[0-9a-f]{32,}"), 0, 32),
 )
 STRING = re.compile(r"[A-Za-z0-9+/_-]{20,}")
+SHORTEST = 20
 # Encodings from the smallest alphabet to the largest; a string has the first that holds all of it.
-ENCODINGS = tuple({char: code for code, char in enumerate(alphabet)} for alphabet in (
+ENCODINGS = tuple(map(frozenset, (
     "0123456789abcdef",
     "0123456789ABCDEF",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
@@ -28,48 +29,82 @@ ENCODINGS = tuple({char: code for code, char in enumerate(alphabet)} for alphabe
     "0123456789abcdefghijklmnopqrstuvwxyz",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
-))
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_",
+)))
+CLASSES = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", "+/-_")
+# How often a character of each class is followed by one of each class in ordinary strings.
+CLASS_FOLLOWS = ((0.85, 0.05, 0.04, 0.06), (0.35, 0.55, 0.04, 0.06), (0.08, 0.07, 0.7, 0.15), (0.5, 0.2, 0.2, 0.1))
 SPAN = pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())])
 STRING_SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("p", pa.float64())])
 FOUND = "doc_id long, spans array<struct<start:long,kind:int,end:long>>, strings array<struct<start:long,end:long,p:double>>"
 BINS_PER_DECADE = 50
 
 
-def below(z: float) -> float:
-    """Probability that a standard normal value lies below z."""
-    return erfc(-z / sqrt(2)) / 2
+def letter_pairs(docs: DataFrame) -> np.ndarray:
+    """How often each small letter a to z follows each other one, over all texts (26 x 26)."""
+    def count(batches):
+        pairs = np.zeros(27 * 27, np.int64)
+        for batch in in_slices(batches):
+            for text in utf8(batch):
+                letters = np.minimum(np.frombuffer(text, np.uint8) - np.uint8(97), 26).astype(np.int16)
+                pairs += np.bincount(letters[:-1] * 27 + letters[1:], minlength=27 * 27)
+        yield pa.RecordBatch.from_arrays([pa.array(range(27 * 27), pa.int32()), pa.array(pairs)], ["pair", "times"])
+
+    pairs = np.zeros(27 * 27)
+    for row in docs.select("text").mapInArrow(count, "pair int, times long").groupBy("pair").agg(F.sum("times").alias("times")).collect():
+        pairs[row["pair"]] = row["times"]
+    return pairs.reshape(27, 27)[:26, :26]
 
 
-def text_likelihood(string: str) -> float | None:
-    """P-value of "this is no random string", or None if no encoding with digits and letters fits.
+def surprise_of_pairs(pairs: np.ndarray) -> np.ndarray:
+    """Minus the log probability that one ASCII character follows another in ordinary strings.
 
-    Three properties of ordinary strings must each be rejected, so the largest p-value counts:
-    few letters make up most of it (chi-squared distance from uniform use of the alphabet, twice as
-    concentrated as random), neighbours lie in the same half of the alphabet (runs), and each
-    character follows from the one before (serial correlation of a half).  All need length: a short
-    string cannot reach a small p-value.
+    Words, identifiers, numbers and paths mostly stay in one class of characters.  Inside a word
+    letters follow each other as in the texts; repeated characters and alphabetical order are
+    ordinary too.
+    """
+    letters = (pairs.sum(axis=0) + 1) / (pairs.sum() + 26)
+    follows = (pairs + 5 * letters) / (pairs.sum(axis=1, keepdims=True) + 5)
+    in_word = 0.8 * follows + 0.2 * letters
+    surprise = np.full((128, 128), np.inf)
+    for before, chances in zip(CLASSES, CLASS_FOLLOWS, strict=True):
+        for after, chance in zip(CLASSES, chances, strict=True):
+            likely = np.full((len(before), len(after)), 1 / len(after))
+            if len(after) == 26:
+                likely[:] = in_word if len(before) == 26 and (before == after or after.islower()) else letters
+            if before == after:
+                likely = 0.9 * likely + 0.05 * np.eye(len(after)) + 0.05 * np.eye(len(after), k=1)
+            surprise[np.ix_(list(before.encode()), list(after.encode()))] = -np.log(chance * likely)
+    return surprise
+
+
+def ordinary_likelihood(string: str, surprise: np.ndarray) -> float:
+    """P-value of "this is an ordinary string", small if part of it looks drawn at random.
+
+    The likelihood of an ordinary string over that of uniform draws from its encoding bounds the
+    p-value at any length.  It is taken for the part of SHORTEST or more characters where it is
+    smallest, so a path before a key does not hide it, times the number of parts and encodings that
+    could have been chosen.  A part that few characters make up, such as a gene sequence, is not
+    random: its own character counts explain it over 100 times better than uniform draws, which
+    happens to less than one random string in 100.
     """
-    if string.isalpha() or string.isdigit():
-        return None
-    for codes in ENCODINGS:
-        if all(char in codes for char in string):
-            break
-    else:
-        return None
-    values, n, size = np.array([codes[char] for char in string]), len(string), len(codes)
-    counts = np.bincount(values, minlength=size)
-    chi = size / n * float((counts ** 2).sum()) - n
-    uniform = below((chi - (size - 1 + n)) / sqrt(2 * (size - 1) + 4 * n))
-    halves = values > np.median(values)
-    changes = int((halves[1:] != halves[:-1]).sum())
-    runs = below((0.25 * (n - 1) - changes) / sqrt(0.25 * 0.75 * (n - 1)))
-    spread = values - values.mean()
-    serial = abs(float((spread[1:] * spread[:-1]).sum() / max((spread ** 2).sum(), 1e-9)))
-    following = below((atanh(min(serial, 0.999)) - atanh(0.5)) * sqrt(n - 3))
-    return max(uniform, runs, following, 1e-300)
-
-
-def scan_text(text: str) -> tuple[list[dict], list[dict]]:
+    size = next(len(alphabet) for alphabet in ENCODINGS if alphabet.issuperset(string))
+    codes = np.frombuffer(string.encode(), np.uint8)
+    gain = np.concatenate([[0.0], np.cumsum(surprise[codes[:-1], codes[1:]] - log(size))])
+    least = SHORTEST - 1
+    rises = gain[least:] - np.minimum.accumulate(gain[:len(gain) - least])
+    end = int(rises.argmax()) + least
+    start = int(gain[:end - least + 1].argmin())
+    counts = np.bincount(codes[start:end + 1])
+    n, weight = end + 1 - start, 0.1
+    own = lgamma(size * weight) - lgamma(n + size * weight) + sum(lgamma(k + weight) - lgamma(weight) for k in counts[counts > 0].tolist())
+    if own + n * log(size) > log(100):
+        return 1.0
+    choices = len(ENCODINGS) * len(rises) * (len(rises) + 1) / 2
+    return min(max(choices * exp(-min(float(rises.max()), 700.0)), 1e-300), 1.0)
+
+
+def scan_text(text: str, surprise: np.ndarray) -> tuple[list[dict], list[dict]]:
     """Pattern matches, and the other strings with their p-values; positions are code points."""
     spans = []
     for kind, (pattern, group, least) in enumerate(PATTERNS):
@@ -79,9 +114,8 @@ def scan_text(text: str) -> tuple[list[dict], list[dict]]:
     strings = []
     for found in STRING.finditer(text):
         start, end = found.span()
-        p = text_likelihood(found[0])
-        if p is not None and not any(start < span["end"] and span["start"] < end for span in spans):
-            strings.append({"start": start, "end": end, "p": p})
+        if not any(start < span["end"] and span["start"] < end for span in spans):
+            strings.append({"start": start, "end": end, "p": ordinary_likelihood(found[0], surprise)})
     return spans, strings
 
 
@@ -110,11 +144,11 @@ def discovery_threshold(strings: DataFrame, rate: float) -> tuple[float, float]:
     return length, threshold
 
 
-def scanned(docs: DataFrame) -> DataFrame:
+def scanned(docs: DataFrame, surprise: np.ndarray) -> DataFrame:
     """doc_id, ``spans`` of the patterns and other ``strings`` with their p-values."""
     def scan(batches):
         for batch in in_slices(batches):
-            found = [scan_text(text or "") for text in batch.column("text").to_pylist()]
+            found = [scan_text(text or "", surprise) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([x[0] for x in found], pa.list_(SPAN)),
                  pa.array([x[1] for x in found], pa.list_(STRING_SPAN))], ["doc_id", "spans", "strings"])
@@ -131,10 +165,10 @@ def find_secrets(docs: DataFrame, rate: float = 0.01) -> DataFrame:
     """doc_id and ``spans`` of every row: start, kind (its number in KINDS) and end, in order.
 
     Matches of the patterns are always reported.  Strings of 20 or more characters that overlap
-    none of them are added as kind "random" if they pass the randomness tests; ``rate`` bounds the
+    none of them are added as kind "random" if they look drawn at random next to the texts' words; ``rate`` bounds the
     expected share of ordinary strings among those.  A null or empty text has no spans.
     """
-    found = scanned(docs)
+    found = scanned(docs, surprise_of_pairs(letter_pairs(docs)))
     length, threshold = string_threshold(found, rate)
     random = F.transform(F.filter("strings", lambda s: is_random(s.p, s.end - s.start, length, threshold)),
                          lambda s: F.struct(s.start.alias("start"), F.lit(KINDS.index("random")).alias("kind"), s.end.alias("end")))
@@ -161,12 +195,13 @@ def redact(docs: DataFrame, mask: str = "<secret>", rate: float = 0.01) -> DataF
     The texts are scanned once more with the threshold of the first scan, which is cheaper than
     moving them to where their spans are.
     """
-    length, threshold = string_threshold(scanned(docs), rate)
+    surprise = surprise_of_pairs(letter_pairs(docs))
+    length, threshold = string_threshold(scanned(docs, surprise), rate)
 
     def cut(text: str | None) -> str | None:
         if not text:
             return text
-        spans, strings = scan_text(text)
+        spans, strings = scan_text(text, surprise)
         spans += [found for found in strings if is_random(found["p"], found["end"] - found["start"], length, threshold)]
         kept, at = [], 0
         for span in sorted(spans, key=lambda span: span["start"]):
