@@ -68,8 +68,13 @@ def examples(docs: DataFrame) -> DataFrame:
     return docs.select("toxic", "text").mapInArrow(scan, "toxic boolean, words binary")
 
 
-def telling_features(rows: DataFrame, toxic: int, other: int) -> np.ndarray:
-    """Features that toxic examples hold in significantly more documents than unlabelled text does."""
+def telling_features(rows: DataFrame, toxic: int, other: int, prior: float) -> np.ndarray:
+    """Features that toxic examples hold over three times as often as clean text does.
+
+    A share ``prior`` of the unlabelled text is toxic too, so what that part holds is taken off its
+    count to estimate clean text.  The toxic examples must also differ significantly from the
+    unlabelled ones, which rules out chance at any prior.
+    """
     def count(batches):
         held = {True: [], False: []}
         for batch in batches:
@@ -81,9 +86,10 @@ def telling_features(rows: DataFrame, toxic: int, other: int) -> np.ndarray:
                                               pa.array(times * (not is_toxic), pa.int64())], ["feature", "toxic", "other"])
 
     expected = (F.col("other") + 1) * toxic / (other + 1)
+    if_clean = (expected - prior * F.col("toxic")) / (1 - prior)
     found = (rows.mapInArrow(count, "feature long, toxic long, other long").groupBy("feature")
              .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-             .where((F.col("toxic") >= 3) & (F.col("toxic") > 3 * expected) & (F.col("toxic") - expected > 5 * F.sqrt(expected))))
+             .where((F.col("toxic") >= 3) & (F.col("toxic") > 3 * if_clean) & (F.col("toxic") - expected > 5 * F.sqrt(expected))))
     return np.array(sorted(row["feature"] for row in found.select("feature").collect()), np.int64)
 
 
@@ -125,7 +131,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     ``labels``: doc_id and toxic (1, 0 or null).  About TOXIC_EXAMPLES confirmed toxic documents and
     UNLABELLED_EXAMPLES of all are drawn by a hash of the id; the class prior is the toxic share of
-    the labelled ones.  Without toxic examples every text scores 0.
+    the labelled ones, or a half if none is labelled clean.  Without toxic examples every text scores 0.
     """
     marks = labels.where(F.col("toxic").isNotNull() & ~held_out("doc_id")).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     count = marks.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
@@ -144,7 +150,8 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     size = {row["toxic"]: row["count"] for row in rows.groupBy("toxic").count().collect()}
     if not size.get(True):
         return UNTRAINED
-    names = telling_features(rows, size[True], size.get(False, 0))
+    prior = max(count[1] / count[0], 1e-3) if count[1] < count[0] else 0.5
+    names = telling_features(rows, size[True], size.get(False, 0), prior)
 
     def known(batches):
         for batch in batches:
@@ -155,7 +162,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     found = {True: [], False: []}
     for row in rows.mapInArrow(known, rows.schema).collect():
         found[row["toxic"]].append(np.frombuffer(row["words"], np.int64))
-    return fit(names, found[True], found[False], min(max(count[1] / count[0], 1e-3), 0.5))
+    return fit(names, found[True], found[False], prior)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
