@@ -8,6 +8,7 @@ is a single narrow projection (no shuffle), so it runs at scan speed and the
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -124,7 +125,7 @@ def all_rejects(feeds: dict[str, DataFrame]) -> DataFrame:
 
 
 def read_csv_snapshot(spark: SparkSession, path: str, spec: EntitySpec, snapshot_id: int,
-                      snapshot_ts: str) -> DataFrame:
+                      snapshot_ts: str | None, line_breaks: bool = False) -> DataFrame:
     """Read CSV snapshot files into feed layout.
 
     Every field is read as text and bound by header name, so reordered or
@@ -135,9 +136,12 @@ def read_csv_snapshot(spark: SparkSession, path: str, spec: EntitySpec, snapshot
     fewer than ``b`` lines, so numbers grow strictly; the numbering window is
     partitioned by split, which bounds every group.  Files are ranked from
     their names alone, one row for each.
+
+    Quotes inside a quoted field are doubled.  Fields may hold line breaks only with
+    ``line_breaks``; each file is then one split.
     """
     raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("mode", "PERMISSIVE")
+           .option("mode", "PERMISSIVE").option("escape", '"').option("multiLine", line_breaks)
            .csv(path))
     files = (spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("_file"))
              .withColumn("_rank", F.row_number().over(Window.orderBy("_file")) - 1))
@@ -153,3 +157,20 @@ def read_csv_snapshot(spark: SparkSession, path: str, spec: EntitySpec, snapshot
             F.lit(snapshot_ts).cast("timestamp").alias("snapshot_ts")]
     cols += [_raw(raw, f.header).alias(f.header) for f in spec.fields]
     return numbered.select(*cols)
+
+
+def load_csv_snapshots(spark: SparkSession, folders: Mapping[tuple[str, int], str], target: str) -> dict[str, DataFrame]:
+    """Load CSV extracts into a typed table for each entity, written below ``target``.
+
+    ``folders`` has the CSV folder of each feed and snapshot.  The tables hold ``snapshot_id`` and
+    the canonical columns, with the last parsed line of each key in each snapshot.
+    """
+    tables = {}
+    for spec in ENTITIES:
+        lines = [read_csv_snapshot(spark, folder, spec, snapshot_id, None, line_breaks=True)
+                 for (feed, snapshot_id), folder in folders.items() if feed == spec.feed]
+        feed = reduce(DataFrame.unionByName, lines) if lines else spark.createDataFrame([], spec.feed_schema)
+        path = f"{target}/{spec.name}"
+        keep_last(ingest(feed, spec), spec.key).select("snapshot_id", *spec.columns).write.parquet(path)
+        tables[spec.name] = spark.read.parquet(path)
+    return tables
