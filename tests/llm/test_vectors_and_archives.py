@@ -48,9 +48,13 @@ def test_revisits(spark):
         (5, "http://example.com/a?x=1&y=2", at(30), 304, {"ETag": "v1"}, None),
         (6, "http://example.com/b", at(30), 304, None, None),
         (7, None, None, 304, {}, None),
+        (8, "http://example.com/c", at(1), 200, {"Last-Modified": "monday"}, "third"),
+        (9, "http://example.com/c", at(2), 304, {"ETag": "v1"}, None),
+        (10, "http://example.com/c", at(3), 304, {}, None),
     ], "record_id long, url string, ts timestamp, status int, headers map<string,string>, payload string")
     found = {row["record_id"]: row for row in revisits.resolve_revisits(records).collect()}
     assert {k: (row["outcome"], row["refers_to"], row["payload"]) for k, row in found.items()} == {
         2: ("resolved", 1, "first"), 3: ("resolved", 1, "first"), 5: ("changed", None, None),
-        6: ("unknown", None, None), 7: ("unknown", None, None)}
+        6: ("unknown", None, None), 7: ("unknown", None, None),
+        9: ("unverified", None, None), 10: ("resolved", 8, "third")}
     assert found[2]["headers"] == {"etag": "W/v1", "content-type": "text/html", "date": "new"}

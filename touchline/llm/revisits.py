@@ -67,7 +67,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     ``records``: record_id, url, ts (timestamp), status, headers (map) and payload.  Status 304 is a
     revisit and 200 a full response; others are ignored.  ``outcome`` is "resolved"; "changed" if an
-    ETag, or without one a Last-Modified, differs from that of the latest earlier response; or
+    ETag, or without one a Last-Modified, differs from that of the latest earlier response;
+    "unverified" if the revisit has one of them but that response has none to compare; or
     "unknown" without such a response, a URL or a time.  Only resolved rows have refers_to, payload
     and merged headers; the others keep their own headers.  Records of one time are ordered by id.
     """
@@ -78,8 +79,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
                            "headers": F.when(~F.col("is_full"), F.col("headers"))}))
     placed = F.col("page").isNotNull() & F.col("ts").isNotNull()
     found = latest_responses(facts.where(placed)).unionByName(facts.where(~placed & ~F.col("is_full")), allowMissingColumns=True)
-    same = F.coalesce(F.col("etag") == F.col("known.etag"), F.col("modified") == F.col("known.modified"), F.lit(True))
-    revisits = (found.withColumn("outcome", F.when(F.col("known").isNull(), "unknown").when(same, "resolved").otherwise("changed"))
+    same = F.coalesce(F.col("etag") == F.col("known.etag"), F.col("modified") == F.col("known.modified"),
+                      F.when(F.col("etag").isNull() & F.col("modified").isNull(), True))
+    outcome = F.when(F.col("known").isNull(), "unknown").when(same, "resolved").when(same.isNull(), "unverified").otherwise("changed")
+    revisits = (found.withColumn("outcome", outcome)
                 .select("record_id", "url", "ts", "headers", "outcome",
                         F.when(F.col("outcome") == "resolved", F.col("known.record_id")).alias("refers_to")))
     bodies = one_for_each(records.where(F.col("status") == 200).select(
