@@ -66,3 +66,11 @@ def test_reports_read_the_cleaned_tables(spark, odd):
     scorers = analytics.top_scorers(spark.table("cleaned_player_stats"), spark.table(f"cleaned_{PLAYERS.name}"))
     assert sorted(r.fields for r in found if r.report == "top_scorers") == sorted([str(v) for v in r] for r in scorers.collect())
     assert all(len(r.fields[1].split(".")[1]) == 2 for r in found if r.report == "team_average_age" and r.fields[1])
+
+
+def test_teams_that_never_meet_are_rated_apart(spark):
+    played = spark.createDataFrame([(2024, 1, 2), (2024, 3, 2), (2024, 4, 5), (2025, 1, 4), (None, 1, 2)],
+                                   "season int, home_team_id long, away_team_id long")
+    circles = {(row["season"], row["home_team_id"]): row["circle"] for row in ratings.with_circles(played).collect()}
+    assert circles[2024, 1] == circles[2024, 3]
+    assert len(set(circles.values())) == 4
