@@ -15,6 +15,7 @@ from touchline.llm.vectors import matrix, usable
 
 COMPONENTS = 4
 STEPS_PER_UNIT = 256
+ADDING_TASKS = 8
 NEGLIGIBLE = 1e-10
 RESULT = ("vec_id long, component int, n long, deviation long, whitened double, explained double, "
           "identity_error double")
@@ -79,25 +80,23 @@ def leading_components(a: np.ndarray, wanted: int) -> np.ndarray:
 def total(vectors: DataFrame, part: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """The sum over all vectors of ``part``, an array of fixed size made from a block of them.
 
-    Each task sends one array, and these are added up by position on the executors.
+    Each task sends one array; a few more tasks add these up one by one, and the driver gets theirs.
     """
-    def add(batches):
-        found = 0
-        for batch in batches:
-            if batch.num_rows:
-                found = found + part(matrix(pa.chunked_array([batch.column("vector")])))
-        if not isinstance(found, int):
-            yield pa.RecordBatch.from_arrays([pa.array([found.ravel().tolist()], pa.list_(kind))], ["part"])
-
     example = part(np.zeros((1, vectors.select(F.size("vector")).first()[0]), np.int64))
-    whole = example.dtype.kind == "i"
-    kind = pa.int64() if whole else pa.float64()
-    sums = (vectors.select("vector").mapInArrow(add, f"part array<{'long' if whole else 'double'}>")
-            .select(F.posexplode("part")).groupBy("pos").agg(F.sum("col").alias("value")).collect())
-    result = np.zeros(example.size, example.dtype)
-    for row in sums:
-        result[row["pos"]] = row["value"]
-    return result.reshape(example.shape)
+    kind, schema = (pa.int64(), "vector array<long>") if example.dtype.kind == "i" else (pa.float64(), "vector array<double>")
+
+    def adding(each: Callable[[np.ndarray], np.ndarray]):
+        def add(batches):
+            found = np.zeros(example.shape, example.dtype)
+            for batch in batches:
+                if batch.num_rows:
+                    found += each(matrix(pa.chunked_array([batch.column("vector")]))).reshape(example.shape)
+            yield pa.RecordBatch.from_arrays([pa.array([found.ravel()], pa.list_(kind))], ["vector"])
+        return add
+
+    parts = vectors.select("vector").mapInArrow(adding(part), schema)
+    sums = parts.repartition(ADDING_TASKS).mapInArrow(adding(lambda arrays: arrays.sum(axis=0)), schema)
+    return sum(np.array(row["vector"], example.dtype) for row in sums.collect()).reshape(example.shape)
 
 
 @dataclass(frozen=True)
