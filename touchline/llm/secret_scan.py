@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from math import exp, lgamma, log, log10
+from math import erfc, exp, log, log10, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +20,10 @@ PATTERNS = (
 )
 STRING = re.compile(r"[A-Za-z0-9+/_-]{20,}")
 SHORTEST = 20
+# Of truly random strings, one in 1,000 fails the randomness tests.
+NOT_RANDOM = 0.001
 # Encodings from the smallest alphabet to the largest; a string has the first that holds all of it.
-ENCODINGS = tuple(map(frozenset, (
+ENCODINGS = (
     "0123456789abcdef",
     "0123456789ABCDEF",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
@@ -30,7 +32,7 @@ ENCODINGS = tuple(map(frozenset, (
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_",
-)))
+)
 CLASSES = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", "+/-_")
 # How often a character of each class is followed by one of each class in ordinary strings.
 CLASS_FOLLOWS = ((0.85, 0.05, 0.04, 0.06), (0.35, 0.55, 0.04, 0.06), (0.08, 0.07, 0.7, 0.15), (0.5, 0.2, 0.2, 0.1))
@@ -78,30 +80,45 @@ def surprise_of_pairs(pairs: np.ndarray) -> np.ndarray:
     return surprise
 
 
+def randomness(string: str, alphabet: str) -> float:
+    """P-value of "drawn uniformly from the alphabet": three tests, combined.
+
+    Chi-squared sees uneven use of the characters, the runs test sees how often neighbours change
+    between the halves of the alphabet, and serial correlation sees neighbours that are close or far
+    apart in it.  Each gives a standard normal number, and their squares are added.
+    """
+    size, n = len(alphabet), len(string)
+    codes = np.array([alphabet.index(c) for c in string])
+    uneven = (np.bincount(codes) ** 2).sum() * size / n - n
+    spread = 2 / (9 * (size - 1))
+    uniformity = max((max(uneven, 0) / (size - 1)) ** (1 / 3) - 1 + spread, 0) / sqrt(spread)
+    upper = codes >= size / 2
+    runs = ((upper[1:] != upper[:-1]).sum() - (n - 1) / 2) / (sqrt(n - 1) / 2)
+    centred = (codes - (size - 1) / 2) / sqrt((size ** 2 - 1) / 12)
+    serial = (centred[1:] * centred[:-1]).sum() / sqrt(n - 1)
+    total = float(uniformity ** 2 + runs ** 2 + serial ** 2)
+    return erfc(sqrt(total / 2)) + sqrt(2 * total / pi) * exp(-total / 2)
+
+
 def ordinary_likelihood(string: str, surprise: np.ndarray) -> float:
     """P-value of "this is an ordinary string", small if part of it looks drawn at random.
 
     The likelihood of an ordinary string over that of uniform draws from its encoding bounds the
     p-value at any length.  It is taken for the part of SHORTEST or more characters where it is
     smallest, so a path before a key does not hide it, times the number of parts and encodings that
-    could have been chosen.  A part that few characters make up, such as a gene sequence, is not
-    random: its own character counts explain it over 100 times better than uniform draws, which
-    happens to less than one random string in 100.
+    could have been chosen.  The part must also pass the randomness tests for its encoding: a gene
+    sequence or a counter is unlike words, and no secret either.
     """
-    size = next(len(alphabet) for alphabet in ENCODINGS if alphabet.issuperset(string))
+    alphabet = next(alphabet for alphabet in ENCODINGS if set(alphabet).issuperset(string))
     codes = np.frombuffer(string.encode(), np.uint8)
-    gain = np.concatenate([[0.0], np.cumsum(surprise[codes[:-1], codes[1:]] - log(size))])
+    gain = np.concatenate([[0.0], np.cumsum(surprise[codes[:-1], codes[1:]] - log(len(alphabet)))])
     least = SHORTEST - 1
     rises = gain[least:] - np.minimum.accumulate(gain[:len(gain) - least])
+    choices = len(ENCODINGS) * len(rises) * (len(rises) + 1) / 2
+    p = min(max(choices * exp(-min(float(rises.max()), 700.0)), 1e-300), 1.0)
     end = int(rises.argmax()) + least
     start = int(gain[:end - least + 1].argmin())
-    counts = np.bincount(codes[start:end + 1])
-    n, weight = end + 1 - start, 0.1
-    own = lgamma(size * weight) - lgamma(n + size * weight) + sum(lgamma(k + weight) - lgamma(weight) for k in counts[counts > 0].tolist())
-    if own + n * log(size) > log(100):
-        return 1.0
-    choices = len(ENCODINGS) * len(rises) * (len(rises) + 1) / 2
-    return min(max(choices * exp(-min(float(rises.max()), 700.0)), 1e-300), 1.0)
+    return p if p < 1 and randomness(string[start:end + 1], alphabet) >= NOT_RANDOM else 1.0
 
 
 def scan_text(text: str, surprise: np.ndarray) -> tuple[list[dict], list[dict]]:
@@ -180,11 +197,14 @@ def as_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.element_at(names, s.kind + 1), s.start, s.end)), ",")
 
 
+def number_of(kind: int) -> Column:
+    return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long")
+
+
 def secrets_in_documents(spark: SparkSession, root: str) -> DataFrame:
     """Per document, the number of secrets of each pattern and all spans as kind:start:end."""
     known = F.filter("spans", lambda s: s.kind < len(PATTERNS))
-    count = [F.size(F.filter("spans", lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{KINDS[kind]}")
-             for kind in range(len(PATTERNS))]
+    count = [number_of(kind).alias(f"n_{KINDS[kind]}") for kind in range(len(PATTERNS))]
     return find_secrets(table(spark, root, "documents")).select(
         "doc_id", *count, F.sha2(as_text(known), 256).alias("base_sha256"), as_text(F.col("spans")).alias("spans"))
 
