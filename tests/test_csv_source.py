@@ -1,9 +1,14 @@
+import csv
 import datetime as dt
 import os
+import random
 import tempfile
 
+import pytest
+
 from touchline.schemas import PLAYERS
 from touchline.sources import feeds
+from touchline.sources.csv_files import read_records
 
 
 def test_csv_snapshot_binds_by_header_and_keeps_file_order(spark):
@@ -42,3 +47,42 @@ def test_several_csv_files_are_numbered_one_after_the_other(spark):
     assert raw.select("line_no").distinct().count() == 6
     last = feeds.keep_last(feeds.ingest(raw, PLAYERS), "player_id").collect()
     assert {r.player_id: r.player_name for r in last} == {10: "Anita", 20: "Bob", 30: "Cy"}
+
+
+@pytest.fixture
+def small_splits(spark):
+    """Input splits of 2,000 bytes, as if files were many times the size of a split."""
+    settings = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_fields_with_line_breaks_in_files_cut_anywhere(spark, small_splits, tmp_path):
+    # Made-up fields of quotes, commas and line breaks; some are longer than a split.
+    draw, want = random.Random(1), {}
+    for number, (end, quoting) in enumerate([("\n", csv.QUOTE_MINIMAL), ("\r\n", csv.QUOTE_MINIMAL), ("\n", csv.QUOTE_ALL)]):
+        names = draw.sample("ABC", 3)
+        with open(tmp_path / f"{number}.csv", "w", newline="", encoding="utf-8") as out:
+            writer = csv.writer(out, lineterminator=end, quoting=quoting)
+            writer.writerow(names)
+            for record in range(1, 300):
+                row = {name: "".join(draw.choices(["a", "b", '"', ",", "\n", " ", "é", "\r\n"], k=draw.choice([1, 3, 9, 5000 if record % 97 == 0 else 5])))
+                       for name in "ABC"}
+                writer.writerow([row[name] for name in names])
+                want[number, record] = (row["A"], row["B"], row["C"], None)
+    assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 20
+    found = read_records(spark, str(tmp_path), ["A", "B", "C", "D"]).collect()
+    assert len(found) == len(want)
+    assert {(int(row["_file"][-5]), row["_record"]): tuple(row)[2:] for row in found} == want
+
+
+def test_files_without_records(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("A,B\n")
+    (tmp_path / "b.csv").write_text("")
+    assert read_records(spark, str(tmp_path), ["A"]).count() == 0
+    (tmp_path / "c.csv").write_text("B,A\n1,2\n\n3\n")
+    assert [tuple(row)[1:] for row in read_records(spark, str(tmp_path), ["A", "B"]).orderBy("_record").collect()] == [(1, "2", "1"), (3, None, "3")]

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from touchline.functions.parsing import ParsedField, parse_field
 from touchline.schemas import ENTITIES, FEED_META, EntitySpec
+from touchline.sources.csv_files import read_records
 
 META = FEED_META.fieldNames()
 
@@ -131,32 +132,38 @@ def read_csv_snapshot(spark: SparkSession, path: str, spec: EntitySpec, snapshot
     Every field is read as text and bound by header name, so reordered or
     extra columns are harmless.  ``line_no`` follows the files by name and the
     lines within them, without a global sort: it is the file's rank times
-    ``FILE_STRIDE``, plus the byte offset where the line's input split starts,
-    plus the line's position inside that split.  A split of ``b`` bytes holds
-    fewer than ``b`` lines, so numbers grow strictly; the numbering window is
-    partitioned by split, which bounds every group.  Files are ranked from
+    ``FILE_STRIDE``, plus the line's position in its file.  Files are ranked from
     their names alone, one row for each.
 
     Quotes inside a quoted field are doubled.  Fields may hold line breaks only with
-    ``line_breaks``; each file is then one split.
+    ``line_breaks``; quotes then occur only around fields.  Large files are split either way.
     """
-    raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("mode", "PERMISSIVE").option("escape", '"').option("multiLine", line_breaks)
-           .csv(path))
+    raw = _records(spark, path, spec) if line_breaks else _single_lines(spark, path)
     files = (spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("_file"))
              .withColumn("_rank", F.row_number().over(Window.orderBy("_file")) - 1))
+    line_no = F.col("_rank") * F.lit(FILE_STRIDE) + F.col("_record")
+    return raw.join(files, "_file").select(
+        F.lit(snapshot_id).cast("int").alias("snapshot_id"), line_no.cast("long").alias("line_no"),
+        F.lit(snapshot_ts).cast("timestamp").alias("snapshot_ts"), *[_raw(raw, f.header).alias(f.header) for f in spec.fields])
+
+
+def _records(spark: SparkSession, path: str, spec: EntitySpec) -> DataFrame:
+    return read_records(spark, path, [f.header for f in spec.fields])
+
+
+def _single_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines with ``_record``: the byte offset of their input split plus their position inside it.
+
+    A split of ``b`` bytes holds fewer than ``b`` lines, so numbers grow strictly; the numbering
+    window is partitioned by split, which bounds every group.
+    """
     split = Window.partitionBy("_file", "_start").orderBy("_pos")
-    numbered = (raw.withColumn("_file", F.col("_metadata.file_path"))
-                .withColumn("_start", F.col("_metadata.file_block_start"))
-                .withColumn("_pos", F.monotonically_increasing_id())
-                .withColumn("_position", F.col("_start") + F.row_number().over(split))
-                .join(files, "_file")
-                .withColumn("_line_no", F.col("_rank") * F.lit(FILE_STRIDE) + F.col("_position")))
-    cols = [F.lit(snapshot_id).cast("int").alias("snapshot_id"),
-            F.col("_line_no").cast("long").alias("line_no"),
-            F.lit(snapshot_ts).cast("timestamp").alias("snapshot_ts")]
-    cols += [_raw(raw, f.header).alias(f.header) for f in spec.fields]
-    return numbered.select(*cols)
+    return (spark.read.option("header", True).option("inferSchema", False)
+            .option("mode", "PERMISSIVE").option("escape", '"').csv(path)
+            .withColumn("_file", F.col("_metadata.file_path"))
+            .withColumn("_start", F.col("_metadata.file_block_start"))
+            .withColumn("_pos", F.monotonically_increasing_id())
+            .withColumn("_record", F.col("_start") + F.row_number().over(split)))
 
 
 def load_csv_snapshots(spark: SparkSession, folders: Mapping[tuple[str, int], str], target: str) -> dict[str, DataFrame]:
