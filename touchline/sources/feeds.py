@@ -138,17 +138,31 @@ def read_csv_snapshot(spark: SparkSession, path: str, spec: EntitySpec, snapshot
     Quotes inside a quoted field are doubled.  Fields may hold line breaks only with
     ``line_breaks``; quotes then occur only around fields.  Large files are split either way.
     """
-    raw = _records(spark, path, spec) if line_breaks else _single_lines(spark, path)
-    files = (spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("_file"))
-             .withColumn("_rank", F.row_number().over(Window.orderBy("_file")) - 1))
-    line_no = F.col("_rank") * F.lit(FILE_STRIDE) + F.col("_record")
-    return raw.join(files, "_file").select(
-        F.lit(snapshot_id).cast("int").alias("snapshot_id"), line_no.cast("long").alias("line_no"),
-        F.lit(snapshot_ts).cast("timestamp").alias("snapshot_ts"), *[_raw(raw, f.header).alias(f.header) for f in spec.fields])
+    if line_breaks:
+        return read_csv_snapshots(spark, {snapshot_id: path}, spec, {snapshot_id: snapshot_ts})
+    return _feed_lines(_single_lines(spark, path), _files(spark, path, snapshot_id, snapshot_ts), spec)
+
+
+def read_csv_snapshots(spark: SparkSession, folders: Mapping[int, str], spec: EntitySpec,
+                       times: Mapping[int, str | None]) -> DataFrame:
+    """Read the CSV folders of several snapshots in one go, as ``read_csv_snapshot`` does with ``line_breaks``."""
+    files = reduce(DataFrame.union, [_files(spark, path, snapshot_id, times.get(snapshot_id)) for snapshot_id, path in folders.items()])
+    return _feed_lines(read_records(spark, list(folders.values()), [f.header for f in spec.fields]), files, spec)
 
 
-def _records(spark: SparkSession, path: str, spec: EntitySpec) -> DataFrame:
-    return read_records(spark, path, [f.header for f in spec.fields])
+def _files(spark: SparkSession, path: str, snapshot_id: int, snapshot_ts: str | None) -> DataFrame:
+    return (spark.read.format("binaryFile").load(path)
+            .select(F.col("_metadata.file_path").alias("_file"), F.lit(snapshot_id).cast("int").alias("snapshot_id"),
+                    F.lit(snapshot_ts).cast("timestamp").alias("snapshot_ts")))
+
+
+def _feed_lines(raw: DataFrame, files: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Feed layout for numbered lines, given the snapshot of each file."""
+    rank = F.row_number().over(Window.partitionBy("snapshot_id").orderBy("_file")) - 1
+    line_no = F.col("_rank") * F.lit(FILE_STRIDE) + F.col("_record")
+    return raw.join(files.withColumn("_rank", rank), "_file").select(
+        "snapshot_id", line_no.cast("long").alias("line_no"), "snapshot_ts",
+        *[_raw(raw, f.header).alias(f.header) for f in spec.fields])
 
 
 def _single_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -174,9 +188,8 @@ def load_csv_snapshots(spark: SparkSession, folders: Mapping[tuple[str, int], st
     """
     tables = {}
     for spec in ENTITIES:
-        lines = [read_csv_snapshot(spark, folder, spec, snapshot_id, None, line_breaks=True)
-                 for (feed, snapshot_id), folder in folders.items() if feed == spec.feed]
-        feed = reduce(DataFrame.unionByName, lines) if lines else spark.createDataFrame([], spec.feed_schema)
+        own = {snapshot_id: folder for (feed, snapshot_id), folder in folders.items() if feed == spec.feed}
+        feed = read_csv_snapshots(spark, own, spec, {}) if own else spark.createDataFrame([], spec.feed_schema)
         path = f"{target}/{spec.name}"
         keep_last(ingest(feed, spec), spec.key).select("snapshot_id", *spec.columns).write.parquet(path)
         tables[spec.name] = spark.read.parquet(path)
