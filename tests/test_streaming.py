@@ -130,3 +130,21 @@ def test_refresh_waits_for_the_whole_snapshot(spark, small, tmp_path):
         refresh.refresh(spark, small, small, str(tmp_path / "batch"), s)
     want = refresh.history(spark, str(tmp_path / "batch")).select(*jobs.HISTORY_COLUMNS)
     assert sorted(rows_of(got)) == sorted(rows_of(want))
+
+
+def test_a_feed_in_two_files_over_two_runs(spark, small, tmp_path):
+    whole, folder = str(tmp_path / "whole"), str(tmp_path / "in")
+    _stored(spark, small, folder)
+    feeds = ["team_feed", "match_feed", "stat_feed", "transfer_feed"]
+    _deliver(spark, small, folder, feeds, [1])
+    lines = spark.read.parquet(f"{small}/player_feed.parquet").where("snapshot_id = 1")
+    lines.where("line_no % 2 = 0").write.parquet(f"{folder}/player_feed.parquet")
+    assert jobs.refresh_stream(spark, folder, work=f"{whole}/a", complete=set()).count() == 0
+    jobs.refresh_stream(spark, folder, work=f"{whole}/b")
+    lines.where("line_no % 2 = 1").write.mode("append").parquet(f"{folder}/player_feed.parquet")
+    got = jobs.refresh_stream(spark, folder, work=f"{whole}/a", complete={1})
+    refresh.refresh(spark, small, small, str(tmp_path / "batch"), 1)
+    want = refresh.history(spark, str(tmp_path / "batch")).select(*jobs.HISTORY_COLUMNS)
+    assert sorted(rows_of(got)) == sorted(rows_of(want))
+    with pytest.raises(ValueError, match="lines of snapshot 1 arrived after it was applied"):
+        jobs.refresh_stream(spark, folder, work=f"{whole}/b")

@@ -32,26 +32,32 @@ def refresh_stream(spark: SparkSession, root: str, work: str | None = None,
 
     A snapshot is complete once all files that are there have been read and every feed holds it; a
     caller who knows that more files are on their way names the ``complete`` ones.  A larger snapshot
-    waits for a smaller one that has begun to arrive.  One that is smaller than the last applied
-    cannot be applied any more and is an error.  Returns the accumulated player change history, one
-    row per (snapshot_id, player_id).
+    waits for a smaller one that has begun to arrive.  Lines that arrive for a snapshot after it was
+    applied, or for one smaller than the last applied, cannot count any more and are an error; where
+    snapshots come in pieces, ``manifests.refresh_by_manifest`` knows when they are whole.  Returns the
+    accumulated player change history, one row per (snapshot_id, player_id).
     """
     work = work or new_run_dir(spark, "refresh_stream")
     store = refresh.Store(f"{work}/store")
     lines = arrived(spark, root, list(ENTITIES), work)
     ids = reduce(DataFrame.union, [rows.select("snapshot_id", F.lit(feed).alias("feed")) for feed, rows in lines.items()])
-    held = {row["snapshot_id"]: row["feeds"] for row in
-            ids.groupBy("snapshot_id").agg(F.count_distinct("feed").alias("feeds")).collect()}
-    applied = set(store.published(spark))
-    for sid in sorted(set(held) - applied):
-        if held[sid] < len(ENTITIES) or (complete is not None and sid not in complete):
+    held = {row["snapshot_id"]: row for row in
+            ids.groupBy("snapshot_id").agg(F.count_distinct("feed").alias("feeds"), F.count(F.lit(1)).alias("lines")).collect()}
+    applied = store.published(spark)
+    for sid, attempt in sorted(applied.items()):
+        late = held[sid]["lines"] - spark.read.schema("lines long").parquet(f"{attempt}/_applied").first()["lines"]
+        if late:
+            raise ValueError(f"{late} lines of snapshot {sid} arrived after it was applied")
+    for sid in sorted(set(held) - set(applied)):
+        if held[sid]["feeds"] < len(ENTITIES) or (complete is not None and sid not in complete):
             break
         if applied and sid < max(applied):
             raise ValueError(f"snapshot {sid} arrived after snapshot {max(applied)} was applied")
         state = refresh.state_before(spark, store, root, sid)
-        attempt = store.new_attempt(sid)
-        refresh.publish(spark, store, sid, attempt, refresh.apply_snapshot(spark, state, lines, sid, attempt))
-        applied.add(sid)
+        attempt = applied[sid] = store.new_attempt(sid)
+        outputs = refresh.apply_snapshot(spark, state, lines, sid, attempt)
+        spark.createDataFrame([(held[sid]["lines"],)], "lines long").coalesce(1).write.parquet(f"{attempt}/_applied")
+        refresh.publish(spark, store, sid, attempt, outputs)
     return refresh.history(spark, store.root).select(*HISTORY_COLUMNS)
 
 

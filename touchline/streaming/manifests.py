@@ -9,7 +9,7 @@ manifest.  Each file is read once, when it arrives, and waits as a table until i
 from __future__ import annotations
 
 import uuid
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from touchline.operators import merge
 from touchline.plans import refresh
-from touchline.schemas import BY_FEED, ENTITIES, EntitySpec
+from touchline.schemas import ENTITIES, EntitySpec
+from touchline.session import concurrently
 from touchline.sources import sinks
 from touchline.sources.csv_files import read_records
 from touchline.sources.feeds import FILE_STRIDE
@@ -35,17 +36,20 @@ def _line_schema(spec: EntitySpec) -> T.StructType:
 
 def _take_in(spark: SparkSession, paths: list[str], batch: str) -> None:
     """Write the lines of newly arrived files, and how many each has, into a folder of their own."""
-    counts = []
-    for spec in ENTITIES:
+    def take(spec: EntitySpec) -> DataFrame | None:
         own = [path for path in paths if path.split("/")[-2] == spec.feed]
-        if own:
-            name = F.element_at(F.split("_file", "/"), -1)
-            lines = read_records(spark, own, [f.header for f in spec.fields]).withColumn("_name", name)
-            lines.select(*_line_schema(spec).fieldNames()).write.parquet(f"{batch}/{spec.feed}")
-            found = spark.read.schema(_line_schema(spec)).parquet(f"{batch}/{spec.feed}").groupBy(F.col("_name").alias("name")).agg(F.count(F.lit(1)).alias("arrived"))
-            named = spark.createDataFrame([(path.split("/")[-1],) for path in own], "name string")
-            counts.append(named.join(found, "name", "left").select(
-                F.lit(spec.feed).alias("feed"), "name", F.coalesce("arrived", F.lit(0)).cast("long").alias("arrived"), F.lit(batch).alias("batch")))
+        if not own:
+            return None
+        lines = read_records(spark, own, [f.header for f in spec.fields]).withColumn("_name", F.element_at(F.split("_file", "/"), -1))
+        lines.select(*_line_schema(spec).fieldNames()).write.parquet(f"{batch}/{spec.feed}")
+        found = (spark.read.schema(_line_schema(spec)).parquet(f"{batch}/{spec.feed}")
+                 .groupBy(F.col("_name").alias("name")).agg(F.count(F.lit(1)).alias("arrived")))
+        named = spark.createDataFrame([(path.split("/")[-1],) for path in own], "name string")
+        return named.join(found, "name", "left").select(
+            F.lit(spec.feed).alias("feed"), "name", F.coalesce("arrived", F.lit(0)).cast("long").alias("arrived"),
+            F.lit(batch).alias("batch"))
+
+    counts = [found for found in concurrently(*(partial(take, spec) for spec in ENTITIES)) if found is not None]
     if counts:
         reduce(DataFrame.union, counts).coalesce(1).write.parquet(f"{batch}/files")
 
@@ -147,14 +151,15 @@ def refresh_by_manifest(spark: SparkSession, inbox: str, root: str, work: str) -
 def _report(spark: SparkSession, files: DataFrame, applied: dict[int, str]) -> DataFrame:
     entities = spark.createDataFrame([(spec.feed, spec.name) for spec in ENTITIES], "feed string, entity string")
     lines = files.groupBy("snapshot_id", "feed").agg(F.sum("arrived").alias("lines"))
-    done = [spark.read.schema(CHANGES).parquet(f"{attempt}/_changes")
-            .join(refresh.manifest(spark, attempt).select(F.col("output_name").alias("entity"), F.col("row_count").alias("stored_rows")), "entity")
-            .withColumn("snapshot_id", F.lit(snapshot_id)) for snapshot_id, attempt in applied.items()]
-    nothing = spark.createDataFrame([], f"{CHANGES}, stored_rows long, snapshot_id int")
+    done = spark.createDataFrame([], f"{CHANGES}, stored_rows long, snapshot_id int")
+    for snapshot_id, attempt in applied.items():
+        stored = refresh.manifest(spark, attempt).select(F.col("output_name").alias("entity"), F.col("row_count").alias("stored_rows"))
+        changes = spark.read.schema(CHANGES).parquet(f"{attempt}/_changes")
+        done = done.unionByName(changes.join(stored, "entity").withColumn("snapshot_id", F.lit(snapshot_id)))
     return (files.select("snapshot_id").distinct().crossJoin(F.broadcast(entities))
-            .join(lines, ["snapshot_id", "feed"], "left").join(reduce(DataFrame.unionByName, done, nothing), ["snapshot_id", "entity"], "left")
-            .select("snapshot_id", "entity", F.col("stored_rows").isNotNull().alias("applied"), F.coalesce("lines", F.lit(0)).alias("lines"),
-                    "inserted", "updated", "stored_rows"))
+            .join(lines, ["snapshot_id", "feed"], "left").join(done, ["snapshot_id", "entity"], "left")
+            .select("snapshot_id", "entity", F.col("stored_rows").isNotNull().alias("applied"),
+                    F.coalesce("lines", F.lit(0)).alias("lines"), "inserted", "updated", "stored_rows"))
 
 
 def unfinished_files(spark: SparkSession, inbox: str, work: str) -> DataFrame:
