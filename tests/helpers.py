@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["teams", "players", "match_results", "player_stats", "transfer_history",
-          "team_feed", "player_feed", "match_feed", "stat_feed", "transfer_feed"]
+          "team_feed", "player_feed", "match_feed", "stat_feed", "transfer_feed", "league_fixtures", "registrations"]
 
 
 def _norm(v):

@@ -1,6 +1,6 @@
 import pytest
 
-from touchline.plans import analytics, history, league, players, profile, transfers
+from touchline.plans import analytics, contracts, history, league, players, profile, standings, transfers
 from touchline.plans.reference_sql import statement
 from tests.helpers import assert_same_rows, rows_of
 
@@ -19,6 +19,8 @@ JOBS = {
     "monthly_goal_trend": league.monthly_goal_trend_job,
     "referee_discipline": league.referee_discipline_job,
     "team_goal_record": league.team_goal_record_job,
+    "league_standings_by_round": standings.league_standings_by_round,
+    "overlapping_contracts": contracts.overlapping_contracts,
     "referee_home_bias": league.referee_home_bias_job,
     "referee_card_trend": league.referee_card_trend_job,
     "match_goal_surplus": league.match_goal_surplus_job,

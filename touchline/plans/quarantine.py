@@ -45,11 +45,12 @@ def release(spark: SparkSession, root: str, folder: str) -> DataFrame:
     # Read back from files, the players carry no partitioning that would keep a hot player in one task.
     player_rows = player_arrivals(read_table(spark, root, "players"), read_table(spark, root, PLAYERS.feed))
     player_rows.write.parquet(f"{folder}/arrivals")
-    arrivals, reports = spark.read.parquet(f"{folder}/arrivals"), []
+    arrivals, reports = spark.read.schema(player_rows.schema).parquet(f"{folder}/arrivals"), []
     for spec in (TRANSFERS, STATS):
         versions = newest_versions(read_table(spark, root, spec.name), read_table(spark, root, spec.feed), spec)
-        recheck(versions, arrivals).write.partitionBy("player_known").parquet(f"{folder}/{spec.name}")
-        reports.append(spark.read.parquet(f"{folder}/{spec.name}").where("quarantined").select(
+        checked = recheck(versions, arrivals)
+        checked.write.partitionBy("player_known").parquet(f"{folder}/{spec.name}")
+        reports.append(spark.read.schema(checked.schema).parquet(f"{folder}/{spec.name}").where("quarantined").select(
             F.lit(spec.name).alias("source_table"), F.col(spec.key).alias("row_id"), "player_id", "snapshot_id",
             F.col("player_known").cast("boolean").alias("released")))
     return reports[0].unionByName(reports[1])
