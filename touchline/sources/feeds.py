@@ -58,6 +58,13 @@ def ingest(feed: DataFrame, spec: EntitySpec, keep_ts: bool = False) -> DataFram
     return feed.filter(_line_ok(spec, fields)).select(*cols)
 
 
+def players_named(feed: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Every line with the player that it names and whether it ``parses``; bad lines stay, for their time."""
+    fields = _parsed(feed, spec)
+    return feed.select(F.lit(spec.feed).alias("feed"), "snapshot_id", "line_no", fields["player_id"].value.alias("player_id"),
+                       "snapshot_ts", _line_ok(spec, fields).alias("parses"))
+
+
 _PROBLEM = T.StructType([
     T.StructField("column_name", T.StringType()),
     T.StructField("raw_value", T.StringType()),

@@ -14,11 +14,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.operators import merge, quality
+from touchline.operators import quality
 from touchline.plans import analytics, league, refresh
+from touchline.plans.profile import PROFILE_COLUMNS, player_profile
 from touchline.schemas import ENTITIES, MATCHES, PLAYERS, STATS, EntitySpec
 from touchline.session import new_run_dir
 from touchline.sources import feeds as feedlib
+from touchline.sources.keyed_tables import KeyedTable
 from touchline.sources.tables import read_table
 from touchline.streaming.snapshots import arrived, stream_feed
 
@@ -37,7 +39,12 @@ def refresh_stream(spark: SparkSession, root: str, work: str | None = None,
     snapshots come in pieces, ``manifests.refresh_by_manifest`` knows when they are whole.  Returns the
     accumulated player change history, one row per (snapshot_id, player_id).
     """
-    work = work or new_run_dir(spark, "refresh_stream")
+    store, _ = _refreshed(spark, root, work or new_run_dir(spark, "refresh_stream"), complete)
+    return refresh.history(spark, store.root).select(*HISTORY_COLUMNS)
+
+
+def _refreshed(spark: SparkSession, root: str, work: str, complete: set[int] | None) -> tuple[refresh.Store, dict[str, DataFrame]]:
+    """The store with every complete snapshot applied, and all lines that arrived."""
     store = refresh.Store(f"{work}/store")
     lines = arrived(spark, root, list(ENTITIES), work)
     ids = reduce(DataFrame.union, [rows.select("snapshot_id", F.lit(feed).alias("feed")) for feed, rows in lines.items()])
@@ -58,38 +65,65 @@ def refresh_stream(spark: SparkSession, root: str, work: str | None = None,
         outputs = refresh.apply_snapshot(spark, state, lines, sid, attempt)
         spark.createDataFrame([(held[sid]["lines"],)], "lines long").coalesce(1).write.parquet(f"{attempt}/_applied")
         refresh.publish(spark, store, sid, attempt, outputs)
-    return refresh.history(spark, store.root).select(*HISTORY_COLUMNS)
+    return store, lines
 
 
-def _latest(spark: SparkSession, root: str, spec: EntitySpec, lines: DataFrame) -> DataFrame:
-    """The stored table with the last line of the latest snapshot for every key that a line names."""
-    order = F.struct("snapshot_id", "line_no").alias("order")
-    versions = feedlib.ingest(lines, spec).select(order, *spec.columns)
-    newest = feedlib.keep_last(versions, spec.key, order="order", partition=())
-    return merge.upsert(read_table(spark, root, spec.name), newest.select(*spec.columns), spec.key)
+def player_profile_changes_stream(spark: SparkSession, root: str, work: str | None = None,
+                                  complete: set[int] | None = None) -> DataFrame:
+    """The rows of the player profile that each snapshot added or changed, applied as in ``refresh_stream``.
 
+    Overwriting the profile of the stored tables with these rows, snapshot by snapshot, gives every
+    profile that was published.  ``change`` is "inserted" or "updated"; players never leave.
+    """
+    store, lines = _refreshed(spark, root, work or new_run_dir(spark, "profile_changes"), complete)
+    applied = sorted(store.published(spark).items())
+    stored = {spec.name: read_table(spark, root, spec.name) for spec in ENTITIES}
+    as_of = F.to_date(feedlib.snapshot_time(lines[PLAYERS.feed], applied[0][0])) if applied else F.lit(None).cast("date")
+    before = player_profile(stored["players"], stored["player_stats"], stored["transfer_history"], stored["teams"], as_of)
+    rows = F.struct(*PROFILE_COLUMNS)
+    changes = before.where(F.lit(False)).select(F.lit(0).alias("snapshot_id"), F.lit("").alias("change"), *PROFILE_COLUMNS)
+    for sid, attempt in applied:
+        now = spark.read.schema(before.schema).parquet(f"{attempt}/final_view")
+        old = before.select("player_id", rows.alias("_old"))
+        changed = now.join(old, "player_id", "left").where(~F.col("_old").eqNullSafe(rows))
+        changes = changes.union(changed.select(F.lit(sid), F.when(F.col("_old").isNull(), "inserted").otherwise("updated"), *PROFILE_COLUMNS))
+        before = now
+    return changes
+
+
+def _merged(spark: SparkSession, root: str, spec: EntitySpec, work: str) -> DataFrame:
+    """The stored table with the last line of the latest snapshot for every key that a line names.
+
+    Each call reads new files only and rewrites only the key ranges that they touch.
+    """
+    table = KeyedTable(spark, f"{work}/{spec.name}", spec)
+    if not table.versions():
+        table.create(read_table(spark, root, spec.name))
 
-def stat_feed_upsert_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Stored stats merged with every stat snapshot, last line and latest snapshot winning.
+    def merge(batch: DataFrame, number: int) -> None:
+        if number + 1 not in table.versions():
+            parsed = feedlib.ingest(batch, spec).select(F.struct("snapshot_id", "line_no").alias("sent"), *spec.columns)
+            table.upsert(feedlib.keep_last(parsed, spec.key, order="sent", partition=()), number + 1)
 
-    New lines are appended and nothing stored is rewritten; the winner for each key is chosen when
-    the table is read.
-    """
-    lines = arrived(spark, root, [STATS], work or new_run_dir(spark, "stat_feed_upsert_stream"))
-    return _latest(spark, root, STATS, lines[STATS.feed])
+    (stream_feed(spark, root, spec).writeStream.foreachBatch(merge).option("checkpointLocation", f"{work}/checkpoints/{spec.feed}")
+     .trigger(availableNow=True).start().awaitTermination())
+    return table.rows()
+
+
+def stat_feed_upsert_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Stored stats merged with every stat snapshot, last line and latest snapshot winning."""
+    return _merged(spark, root, STATS, work or new_run_dir(spark, "stat_feed_upsert_stream"))
 
 
 def live_league_table_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Season standings kept current as match snapshots arrive (corrections retract old results)."""
-    lines = arrived(spark, root, [MATCHES], work or new_run_dir(spark, "live_league_table_stream"))
-    return league.league_table(_latest(spark, root, MATCHES, lines[MATCHES.feed]))
+    return league.league_table(_merged(spark, root, MATCHES, work or new_run_dir(spark, "live_league_table_stream")))
 
 
 def running_top_scorers_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """The top-scorer list over players and stats merged with every snapshot."""
-    lines = arrived(spark, root, [PLAYERS, STATS], work or new_run_dir(spark, "running_top_scorers_stream"))
-    return analytics.top_scorers(_latest(spark, root, STATS, lines[STATS.feed]),
-                                 _latest(spark, root, PLAYERS, lines[PLAYERS.feed]))
+    work = work or new_run_dir(spark, "running_top_scorers_stream")
+    return analytics.top_scorers(_merged(spark, root, STATS, work), _merged(spark, root, PLAYERS, work))
 
 
 def card_violation_alerts_stream(spark: SparkSession, root: str, trigger: dict | None = None,
