@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators import merge, quality
 from touchline.plans import league, refresh
+from touchline.plans.profile import player_profile
 from touchline.schemas import MATCHES, STATS
 from touchline.sources import feeds
 from touchline.streaming import jobs
@@ -57,6 +58,18 @@ def test_refresh_stream_equals_batch_refreshes_and_restarts(spark, small):
     # A restart on the same folder finds nothing new and adds no history.
     again = jobs.refresh_stream(spark, small, work=work + "/w")
     assert sorted(rows_of(again)) == first
+    # The profile changes of each snapshot lead from one published profile to the next.
+    changes = jobs.player_profile_changes_stream(spark, small, work=work + "/w").collect()
+    stored = {name: spark.read.parquet(f"{small}/{name}.parquet") for name in ("players", "player_stats", "transfer_history", "teams")}
+    day = spark.read.parquet(f"{small}/player_feed.parquet").where("snapshot_id = 1").agg(F.to_date(F.max("snapshot_ts"))).first()[0]
+    current = {row["player_id"]: tuple(row) for row in player_profile(*stored.values(), day).collect()}
+    for s, attempt in sorted(refresh.Store(work + "/w/store").published(spark).items()):
+        for row in changes:
+            if row["snapshot_id"] == s:
+                assert (row["change"] == "inserted") == (row["player_id"] not in current)
+                assert current.get(row["player_id"]) != tuple(row)[2:]
+                current[row["player_id"]] = tuple(row)[2:]
+        assert current == {row["player_id"]: tuple(row) for row in spark.read.parquet(f"{attempt}/final_view").collect()}
 
 
 def test_late_lines_equal_batch(spark, small):
