@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from touchline.session import ensure_checkpoint_dir
 
 FOLDS = 5
+ADDING_TASKS = 8
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -47,3 +49,21 @@ def in_slices(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+
+
+def added_up(parts: DataFrame, dtype: type) -> np.ndarray | int:
+    """The sum of arrays of one size, each a row of ``part`` as bytes; 0 if there are none.
+
+    A few tasks add up the arrays one by one, and one more adds theirs, so that nobody holds them all.
+    """
+    def add(batches):
+        total = None
+        for batch in in_slices(batches, 1):
+            part = np.frombuffer(batch.column(0)[0].as_py(), dtype)
+            total = part.copy() if total is None else total + part
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
+
+    for tasks in (ADDING_TASKS, 1):
+        parts = parts.repartition(tasks).mapInArrow(add, "part binary")
+    return sum(np.frombuffer(row["part"], dtype) for row in parts.collect())

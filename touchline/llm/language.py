@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.common import held_out, in_slices, materialised, table
+from touchline.llm.common import added_up, held_out, in_slices, materialised, table
 
 GRAMS = 1 << 14
 LONGEST_GRAM = 4
@@ -63,18 +63,15 @@ class LanguageModel:
                 [float(min(max(row[i], 0), 1)) if some else 0.0 for row, i, some in zip(found, best, lettered, strict=True)])
 
 
-def fit(landmarks: np.ndarray, examples: list[tuple[str, np.ndarray]], ridge: float = 1e-3) -> LanguageModel:
+def fit(landmarks: np.ndarray, languages: list[str], squares: np.ndarray, sums: np.ndarray, ridge: float = 1e-3) -> LanguageModel:
     """Kernel ridge regression, one language against the rest, in the span of the landmarks (Nystroem).
 
-    An example is a language and the kernel of its text with every landmark.
+    ``squares`` has the weighted products of the examples' kernels with all pairs of landmarks, and
+    ``sums`` the weighted kernels of each language's examples, a column for each.
     """
-    languages = sorted({lang for lang, _ in examples})
-    target = np.array([[lang == known for known in languages] for lang, _ in examples], float)
-    between, among = np.stack([row for _, row in examples]).astype(float), (landmarks @ landmarks.T).astype(float)
-    # Each language counts alike, however many examples it has.
-    share = (target / target.sum(axis=0)).sum(axis=1, keepdims=True) / len(languages)
-    system = between.T @ (share * between) + ridge * among + 1e-8 * np.eye(len(landmarks))
-    return LanguageModel(languages, landmarks.T @ np.linalg.solve(system, between.T @ (share * target)).astype(np.float32))
+    among = (landmarks @ landmarks.T).astype(float)
+    system = squares + ridge * among + 1e-8 * np.eye(len(landmarks))
+    return LanguageModel(languages, landmarks.T @ np.linalg.solve(system, sums).astype(np.float32))
 
 
 def train(docs: DataFrame) -> LanguageModel:
@@ -82,7 +79,7 @@ def train(docs: DataFrame) -> LanguageModel:
 
     About EXAMPLES_PER_LANGUAGE texts of each language are drawn by a hash of the id; the first ones
     by id are its landmarks.  Rows without a language or without a letter are no examples.  The
-    driver gets the landmarks, and one number for each example and landmark.
+    driver gets the landmarks and one number for each pair of them, however many examples there are.
     """
     learned = docs.where(~held_out("doc_id") & F.col("lang").isNotNull() & F.col("text").rlike("\\p{L}")).select("doc_id", "lang", "text")
     rates = F.broadcast(learned.groupBy("lang").agg((EXAMPLES_PER_LANGUAGE / F.count(F.lit(1)) * 1_000_000).alias("rate")))
@@ -101,15 +98,24 @@ def train(docs: DataFrame) -> LanguageModel:
     if not chosen:
         return LanguageModel([], np.zeros((GRAMS, 0), np.float32))
 
-    def kernels(batches):
+    counts = dict(examples.groupBy("lang").count().collect())
+    languages = sorted(counts)
+
+    def equations(batches):
         landmarks = unpacked(chosen)
+        found = np.zeros((len(landmarks), len(landmarks) + len(languages)))
         for batch in in_slices(batches):
             if batch.num_rows:
-                found = unpacked(batch.column("grams").to_pylist()) @ landmarks.T
-                yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array([row.tobytes() for row in found], pa.binary())], ["lang", "kernel"])
-
-    rows = examples.orderBy("lang", "doc_id", "grams").mapInArrow(kernels, "lang string, kernel binary").collect()
-    return fit(unpacked(chosen), [(row["lang"], np.frombuffer(row["kernel"], np.float32)) for row in rows])
+                kernels = (unpacked(batch.column("grams").to_pylist()) @ landmarks.T).astype(float)
+                known = batch.column("lang").to_pylist()
+                # Each language counts alike, however many examples it has.
+                weighted = kernels / np.array([[counts[lang] * len(languages)] for lang in known])
+                found[:, :len(landmarks)] += kernels.T @ weighted
+                found[:, len(landmarks):] += weighted.T @ np.array([[lang == other for other in languages] for lang in known], float)
+        yield pa.RecordBatch.from_arrays([pa.array([found.tobytes()], pa.binary())], ["part"])
+
+    sums = added_up(examples.select("lang", "grams").mapInArrow(equations, "part binary"), np.float64).reshape(len(chosen), -1)
+    return fit(unpacked(chosen), languages, sums[:, :len(chosen)], sums[:, len(chosen):])
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.common import in_slices, materialised, table, utf8
+from touchline.llm.periodic_runs import suffix_order
 
 WINDOW = 20
 PREFIX = 5
@@ -128,22 +129,21 @@ def passages(docs: DataFrame, runs: DataFrame, window: int, trees: int) -> DataF
 def first_in_tree(group: pa.Table, window: int) -> pa.Table:
     """Runs of windows whose words occur nowhere earlier in this group of passages.
 
-    The suffix tree of the passages is kept as one array for each depth: suffixes get the same number
-    if they pass through the same node, and the nodes of twice the depth follow from pairs of
-    numbers.  At the depth of a window an inner node is a repeat, and its first leaf is the original.
+    The suffix tree of the passages is kept as its leaves in order, with the number of words that
+    neighbours share.  Leaves between which it never falls below a window lie under one inner node
+    of that depth.  Such a node is a repeat, and its first leaf is the original.  Each passage ends
+    with a mark of its own, so nothing is shared across passages.
     """
     words, sizes = [], []
-    for passage in group.column("passage").to_pylist():
+    for number, passage in enumerate(group.column("passage").to_pylist()):
         found = passage.split(b" ")
-        words += found
+        words += [*found, number]
         sizes.append(len(found))
-    node, depth = pd.factorize(np.array(words, object))[0].astype(np.int64), 1
-    while depth < window:
-        step = min(depth, window - depth)
-        node = np.unique(node[:-step] * (len(words) + 1) + node[step:], return_inverse=True)[1]
-        depth += step
+    order, shared = suffix_order(pd.factorize(np.array(words, object))[0].astype(np.int32))
+    node = np.empty(len(words), np.int64)
+    node[order] = np.concatenate([[0], np.cumsum(shared < window)])
     sizes = np.array(sizes)
-    begins = np.cumsum(sizes) - sizes
+    begins = np.cumsum(sizes + 1) - sizes - 1
     windows = sizes - window + 1
     owner = np.repeat(np.arange(len(sizes)), windows)
     within = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)

@@ -10,12 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.common import materialised, table
+from touchline.llm.common import added_up, materialised, table
 from touchline.llm.vectors import matrix, usable
 
 COMPONENTS = 4
 STEPS_PER_UNIT = 256
-ADDING_TASKS = 8
 NEGLIGIBLE = 1e-10
 RESULT = ("vec_id long, component int, n long, deviation long, whitened double, explained double, "
           "identity_error double")
@@ -78,25 +77,17 @@ def leading_components(a: np.ndarray, wanted: int) -> np.ndarray:
 
 
 def total(vectors: DataFrame, part: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum over all vectors of ``part``, an array of fixed size made from a block of them.
-
-    Each task sends one array; a few more tasks add these up one by one, and the driver gets theirs.
-    """
+    """The sum over all vectors of ``part``, an array of fixed size made from a block of them."""
     example = part(np.zeros((1, vectors.select(F.size("vector")).first()[0]), np.int64))
-    kind, schema = (pa.int64(), "vector array<long>") if example.dtype.kind == "i" else (pa.float64(), "vector array<double>")
-
-    def adding(each: Callable[[np.ndarray], np.ndarray]):
-        def add(batches):
-            found = np.zeros(example.shape, example.dtype)
-            for batch in batches:
-                if batch.num_rows:
-                    found += each(matrix(pa.chunked_array([batch.column("vector")]))).reshape(example.shape)
-            yield pa.RecordBatch.from_arrays([pa.array([found.ravel()], pa.list_(kind))], ["vector"])
-        return add
-
-    parts = vectors.select("vector").mapInArrow(adding(part), schema)
-    sums = parts.repartition(ADDING_TASKS).mapInArrow(adding(lambda arrays: arrays.sum(axis=0)), schema)
-    return sum(np.array(row["vector"], example.dtype) for row in sums.collect()).reshape(example.shape)
+
+    def add(batches):
+        found = np.zeros(example.shape, example.dtype)
+        for batch in batches:
+            if batch.num_rows:
+                found += part(matrix(pa.chunked_array([batch.column("vector")])))
+        yield pa.RecordBatch.from_arrays([pa.array([found.tobytes()], pa.binary())], ["part"])
+
+    return added_up(vectors.select("vector").mapInArrow(add, "part binary"), example.dtype.type).reshape(example.shape)
 
 
 @dataclass(frozen=True)
