@@ -3,7 +3,8 @@
 Each round is a join of the edge table with the current vertex state plus an aggregate by
 vertex, so its work is proportional to the edges and spreads over the cluster.  Every round's
 state goes to the shared checkpoint folder, so lineage stays short and a lost executor costs
-one round at most.
+one round at most.  What each vertex adds up to is written before it meets the edges again, so that
+adaptive execution can split the edges of a vertex that most others hang on.
 """
 
 from __future__ import annotations
@@ -19,14 +20,14 @@ from touchline.session import ensure_checkpoint_dir
 def _hang_larger(links: DataFrame) -> DataFrame:
     """Link every vertex's larger neighbours to the smallest vertex around it."""
     both = links.union(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    least = both.groupBy("src").agg(F.least("src", F.min("dst")).alias("least"))
+    least = both.groupBy("src").agg(F.least("src", F.min("dst")).alias("least")).checkpoint()
     return (both.where(F.col("dst") > F.col("src")).join(least, "src")
             .select(F.col("dst").alias("src"), F.col("least").alias("dst")).distinct())
 
 
 def _hang_smaller(links: DataFrame) -> DataFrame:
     """Link every vertex and its smaller neighbours to the smallest of them."""
-    least = links.groupBy("src").agg(F.min("dst").alias("least"))
+    least = links.groupBy("src").agg(F.min("dst").alias("least")).checkpoint()
     moved = links.join(least, "src")
     return (moved.where(F.col("dst") > F.col("least")).select(F.col("dst").alias("src"), F.col("least").alias("dst"))
             .union(least.select("src", F.col("least").alias("dst"))).distinct())
