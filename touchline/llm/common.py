@@ -45,10 +45,14 @@ def utf8(batch: pa.RecordBatch, column: str = "text") -> Iterator[bytes]:
 
 
 def in_slices(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of few rows, so that very long texts do not add up in memory."""
+    """Cut batches into slices of few rows, so that very long texts do not add up in memory.
+
+    Workers outlive their tasks, so at the end what the batches took is given back.
+    """
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+    pa.default_memory_pool().release_unused()
 
 
 def added_up(parts: DataFrame, dtype: type) -> np.ndarray | int:
