@@ -36,6 +36,47 @@ def test_trees_and_norm_buckets(spark):
     assert norm_buckets.largest_products(nothing, nothing).count() == 0
 
 
+def test_recall_of_trees_at_the_default_factor(spark):
+    draw = np.random.default_rng(4)
+    centres = draw.normal(size=(30, 16))
+    rows = centres[draw.integers(0, 30, 3000)] + draw.normal(size=(3000, 16)) * 0.4
+    ids = np.arange(3000)
+    table = spark.createDataFrame([(int(i), row.tolist()) for i, row in zip(ids, rows, strict=True)], "vec_id long, embedding array<double>")
+    found = {}
+    for row in vp_tree.nearest_vectors(table, table.where("vec_id % 20 = 0")).collect():
+        found.setdefault(row["query_id"], set()).add(row["vec_id"])
+    hits = sum(len(found[q] & set(brute(ids, rows, q, 20)[0])) for q in range(0, 3000, 20))
+    assert hits >= 0.9 * 20 * 150
+
+
+def test_revisits_match_a_plain_scan(spark):
+    draw = np.random.default_rng(6)
+    start = dt.datetime(2024, 1, 1)
+    made = []
+    for i in range(600):
+        headers = {name: f"{name}{draw.integers(2)}" for name in ("etag", "last-modified") if draw.random() < 0.6}
+        # Few different times, so that many records of a page share one.
+        made.append((i, f"http://example.com/{draw.integers(4)}", start + dt.timedelta(minutes=int(draw.integers(60)) * 7),
+                     int(draw.choice([200, 304, 304, 404])), headers, f"body {i}"))
+    table = spark.createDataFrame(made, "record_id long, url string, ts timestamp, status int, headers map<string,string>, payload string")
+    want = {}
+    for i, url, ts, status, headers, _ in made:
+        if status == 304:
+            earlier = [(r[2], r[0]) for r in made if r[3] == 200 and r[1] == url and (r[2], r[0]) < (ts, i)]
+            known = made[max(earlier)[1]] if earlier else None
+            compared = [headers[name] == known[4][name] for name in ("etag", "last-modified") if known and name in headers and name in known[4]]
+            outcome = "unknown" if not known else "resolved" if not headers or compared[:1] == [True] else "changed" if compared else "unverified"
+            want[i] = (outcome, known[0], known[5]) if outcome == "resolved" else (outcome, None, None)
+    found = {row["record_id"]: (row["outcome"], row["refers_to"], row["payload"]) for row in revisits.resolve_revisits(table).collect()}
+    assert found == want
+    assert {outcome for outcome, _, _ in want.values()} == {"resolved", "changed", "unverified", "unknown"}
+
+
+def test_revisits_of_no_records(spark):
+    nothing = spark.createDataFrame([], "record_id long, url string, ts timestamp, status int, headers map<string,string>, payload string")
+    assert revisits.resolve_revisits(nothing).count() == 0
+
+
 def test_revisits(spark):
     def at(hour):
         return dt.datetime(2024, 1, 1) + dt.timedelta(hours=hour)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,8 @@ from touchline.session import ensure_checkpoint_dir
 
 FOLDS = 5
 ADDING_TASKS = 8
+# What this Python worker keeps from task to task, by key.
+KEPT: dict[Hashable, Any] = {}
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -44,11 +47,21 @@ def utf8(batch: pa.RecordBatch, column: str = "text") -> Iterator[bytes]:
         yield value.as_py() or b""
 
 
-def in_slices(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+def kept(key: Hashable, build: Callable[[], Any]) -> Any:
+    """What ``build`` returns, built once in each Python worker and kept for its next tasks."""
+    if key not in KEPT:
+        KEPT[key] = build()
+    return KEPT[key]
+
+
+def in_slices(batches: Iterable[pa.RecordBatch], rows: int = 512, keep: Hashable = None) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices of few rows, so that very long texts do not add up in memory.
 
-    Workers outlive their tasks, so at the end what the batches took is given back.
+    Workers outlive their tasks, so what earlier tasks kept is dropped unless its key is ``keep``,
+    and at the end what the batches took is given back.
     """
+    for key in KEPT.keys() - {keep}:
+        del KEPT[key]
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)

@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.common import in_slices, materialised, table
-from touchline.llm.tokens import word_ids
+from touchline.llm.common import in_slices, kept, materialised, table
+from touchline.llm.tokens import WordIds
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 RANKED_TOGETHER = 2_000
@@ -27,8 +27,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id:
     end, width = int(end_id).to_bytes(4, "little"), 4 * capacity
 
     def cut(batches):
-        words = word_ids(tokenizer)
-        for batch in in_slices(batches):
+        words = kept(tokenizer, lambda: WordIds(tokenizer))
+        for batch in in_slices(batches, keep=tokenizer):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 ids = words.of(text or "") + end

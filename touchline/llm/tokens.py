@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
@@ -69,9 +68,3 @@ class WordIds(dict):
         if any(mark in text for mark in SEPARATORS):
             return self.encode(text)
         return b"".join(map(self.__getitem__, text.split()))
-
-
-@lru_cache(maxsize=2)
-def word_ids(path: str) -> WordIds:
-    """The cache of this Python worker, kept from task to task."""
-    return WordIds(path)
