@@ -19,6 +19,23 @@ def test_market_value_beats_training_median(spark, sf001):
     assert mae < base
 
 
+def test_records_before_a_match_equal_a_plain_scan(spark, sf001):
+    matches = spark.read.parquet(f"{sf001}/match_results.parquet")
+    sides = {}
+    for m in matches.collect():
+        home, away = m.home_team_id, m.away_team_id
+        if None not in (m.match_date, m.home_team_score, m.away_team_score, home, away) and home != away:
+            goals = m.home_team_score - m.away_team_score
+            sides.setdefault(home, []).append((m.match_date, goals, m.match_id, "home"))
+            sides.setdefault(away, []).append((m.match_date, -goals, m.match_id, "away"))
+    want = set()
+    for played in sides.values():
+        for day, _, match_id, side in played:
+            earlier = [goals for date, goals, _, _ in played if date < day]
+            want.add((match_id, side, len(earlier), sum(g > 0 for g in earlier), sum(g == 0 for g in earlier), sum(earlier)))
+    assert set(map(tuple, models._team_form_features(matches).collect())) == want
+
+
 def test_match_outcome_beats_base_rates(spark, sf001):
     pred = models.match_outcome_model_job(spark, sf001).collect()
     m = spark.read.parquet(f"{sf001}/match_results.parquet").collect()

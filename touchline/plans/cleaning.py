@@ -54,20 +54,26 @@ def stat_feed_keep_last(spark: SparkSession, root: str) -> DataFrame:
                        *[c for c in STATS.columns if c != "stat_id"])
 
 
+def key_conflicts(parsed: DataFrame, key: str) -> DataFrame:
+    """snapshot_id, key_id, lines, versions and last_line_no of keys on two or more parsed lines.
+
+    Only keys are shuffled to find the repeated ones.  Their lines are then grouped by all values
+    first, so a key with very many equal lines is collapsed before the shuffle.
+    """
+    repeated = parsed.groupBy("snapshot_id", key).count().filter(F.col("count") >= 2).select("snapshot_id", key)
+    values = [c for c in parsed.columns if c != "line_no"]
+    versions = (parsed.join(repeated, ["snapshot_id", key], "left_semi")
+                .groupBy(*values).agg(F.count(F.lit(1)).alias("_lines"), F.max("line_no").alias("_last")))
+    return versions.groupBy("snapshot_id", F.col(key).alias("key_id")).agg(
+        F.sum("_lines").alias("lines"), F.count(F.lit(1)).alias("versions"), F.max("_last").alias("last_line_no"))
+
+
 def feed_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Keys sent more than once in a snapshot, how many versions, and the winning line."""
     parts = []
     for spec in ENTITIES:
-        parsed = feeds.ingest(_feed(spark, root, spec), spec)
-        values = F.struct(*[F.col(c) for c in spec.columns])
-        # Distinct parsed rows compare null equal to null, as grouping does.
-        parts.append(parsed.groupBy("snapshot_id", F.col(spec.key).alias("key_id")).agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count_distinct(F.to_json(values, {"ignoreNullFields": "false"})).alias("versions"),
-            F.max("line_no").alias("last_line_no"))
-            .filter(F.col("lines") >= 2)
-            .select(F.lit(spec.feed).alias("feed"), "snapshot_id", "key_id", "lines",
-                    F.col("versions").cast("long"), "last_line_no"))
+        parsed = feeds.ingest(_feed(spark, root, spec), spec).select("snapshot_id", "line_no", *spec.columns)
+        parts.append(key_conflicts(parsed, spec.key).select(F.lit(spec.feed).alias("feed"), "*"))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -60,23 +60,32 @@ def market_value_model(players: DataFrame, stats: DataFrame, as_of=DEFAULT_AS_OF
 
 
 def _team_form_features(matches: DataFrame) -> DataFrame:
-    """Per (match, side): the team's record over its counted matches dated strictly earlier."""
-    c = counted(matches)
+    """Per (match, side): the team's record over its counted matches dated strictly earlier.
+
+    Records are summed within a team's month and carried over its months, so no task orders a
+    team's whole history.
+    """
     sides = F.explode(F.array(
         F.struct(F.lit("home").alias("side"), F.col("home_team_id").alias("team_id"),
                  F.col("home_team_score").alias("gf"), F.col("away_team_score").alias("ga")),
         F.struct(F.lit("away").alias("side"), F.col("away_team_id").alias("team_id"),
                  F.col("away_team_score").alias("gf"), F.col("home_team_score").alias("ga"))))
-    rows = c.filter(F.col("match_date").isNotNull()).select("match_id", "match_date", sides.alias("s")) \
-        .select("match_id", "match_date", "s.*")
-    day = F.datediff(F.col("match_date"), F.lit("1970-01-01"))
-    past = Window.partitionBy("team_id").orderBy(day).rangeBetween(Window.unboundedPreceding, -1)
-    return rows.select(
-        "match_id", "side",
-        F.count(F.lit(1)).over(past).alias("n"),
-        F.sum(F.when(F.col("gf") > F.col("ga"), 1).otherwise(0)).over(past).alias("w"),
-        F.sum(F.when(F.col("gf") == F.col("ga"), 1).otherwise(0)).over(past).alias("d"),
-        F.sum(F.col("gf") - F.col("ga")).over(past).alias("gd"))
+    rows = (counted(matches).filter(F.col("match_date").isNotNull())
+            .select("match_id", "match_date", F.trunc("match_date", "month").alias("month"), sides.alias("s"))
+            .select("match_id", "match_date", "month", "s.*"))
+    record = {"n": F.count(F.lit(1)), "w": F.count_if(F.col("gf") > F.col("ga")),
+              "d": F.count_if(F.col("gf") == F.col("ga")), "gd": F.coalesce(F.sum(F.col("gf") - F.col("ga")), F.lit(0))}
+    earlier_months = Window.partitionBy("team_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (rows.groupBy("team_id", "month").agg(*[total.alias(name) for name, total in record.items()])
+               .select("team_id", "month", *[F.coalesce(F.sum(name).over(earlier_months), F.lit(0)).alias("before_" + name)
+                                             for name in record]))
+    days = rows.groupBy("team_id", "month", "match_date").agg(*[total.alias(name) for name, total in record.items()])
+    earlier_days = Window.partitionBy("team_id", "month").orderBy("match_date").rowsBetween(Window.unboundedPreceding, -1)
+    before = (days.select("team_id", "month", "match_date",
+                          *[F.coalesce(F.sum(name).over(earlier_days), F.lit(0)).alias(name) for name in record])
+              .join(carried, ["team_id", "month"])
+              .select("team_id", "match_date", *[(F.col(name) + F.col("before_" + name)).alias(name) for name in record]))
+    return rows.select("match_id", "side", "team_id", "match_date").join(before, ["team_id", "match_date"]).select("match_id", "side", *record)
 
 
 def match_outcome_model(matches: DataFrame, cutoff: str = "2023-01-01") -> DataFrame:
