@@ -105,7 +105,7 @@ def balanced_copies(units: DataFrame) -> DataFrame:
     settled = []
     while not open_units.isEmpty():
         blocks = open_units.groupBy("source").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-        dealt = (open_units.alias("u").join(F.broadcast(blocks).alias("b"), F.col("u.source").eqNullSafe(F.col("b.source")))
+        dealt = (open_units.alias("u").join(blocks.alias("b"), F.col("u.source").eqNullSafe(F.col("b.source")))
                  .select("u.*", (F.col("blocks") == 1).alias("last"),
                          F.pmod(F.xxhash64("place", F.lit(len(settled))), F.col("blocks")).alias("block")))
         moved = materialised(dealt.groupBy("source", "block").applyInPandas(settle, dealt.schema)
