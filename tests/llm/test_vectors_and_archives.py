@@ -4,7 +4,7 @@ import datetime as dt
 
 import numpy as np
 
-from touchline.llm import norm_buckets, revisits, vp_tree
+from touchline.llm import norm_buckets, revisits, vectors, vp_tree
 
 
 def brute(ids, rows, query, wanted):
@@ -99,3 +99,18 @@ def test_revisits(spark):
         6: ("unknown", None, None), 7: ("unknown", None, None),
         9: ("unverified", None, None), 10: ("resolved", 8, "third")}
     assert found[2]["headers"] == {"etag": "W/v1", "content-type": "text/html", "date": "new"}
+
+
+def test_vectors_of_several_lengths_in_many_small_blocks(spark, monkeypatch):
+    for name, size in (("SHARD", 90), ("QUERY_BLOCK", 7), ("QUERIES_AT_ONCE", 5)):
+        monkeypatch.setattr(vectors, name, size)
+    draw = np.random.default_rng(8)
+    made = {i: draw.integers(-9, 9, 3 + i % 2) for i in range(300)}
+    table = spark.createDataFrame([(i, [int(x) for x in row]) for i, row in made.items()], "vec_id long, vector array<long>")
+    found = {}
+    for row in norm_buckets.largest_products(table, table.where("vec_id % 10 < 2")).orderBy("rank").collect():
+        found.setdefault(row["query_id"], []).append((row["vec_id"], row["score"]))
+    assert len(found) == 60
+    for query, hits in found.items():
+        scores = sorted((-int(row @ made[query]), i) for i, row in made.items() if i != query and i % 2 == query % 2)
+        assert hits == [(i, -score) for score, i in scores[:5]]

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.common import table
-from touchline.llm.vectors import Best, search_in_blocks, usable
+from touchline.llm.vectors import Best, Search, search_in_blocks, usable
 
 BUCKET = 256
 STEEP = 0.7
 
 
-def bucket_search(vectors: np.ndarray, queries: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors with the largest inner products, of equal ones those that come first.
+def bucket_index(vectors: np.ndarray) -> Search:
+    """Buckets that find the vectors with the largest inner products, of equal ones those that come first.
 
     For whole numbers.  Buckets are visited from the longest vectors on.  In each one a query needs a
     certain cosine to beat what it has: the product to beat over its own length and the bucket's.
@@ -23,35 +23,40 @@ def bucket_search(vectors: np.ndarray, queries: np.ndarray, wanted: int) -> tupl
     vectors long enough for any angle are compared.  Products of the survivors decide.
     """
     count = len(vectors)
-    lengths, asked_lengths = np.sqrt((vectors ** 2).sum(axis=1)), np.sqrt((queries ** 2).sum(axis=1))
+    lengths = np.sqrt((vectors ** 2).sum(axis=1))
     order = np.argsort(-lengths, kind="stable")
-    focus = np.abs(queries).argmax(axis=1)
-    at_focus = np.arccos(np.clip(queries[np.arange(len(queries)), focus] / np.maximum(asked_lengths, 1e-300), -1, 1))
-    # One number orders by product, then by place; it stays a whole number below 2^53.
-    best = Best(len(queries), wanted)
-    for start in range(0, count, BUCKET):
-        bucket = order[start:start + BUCKET]
-        longest = lengths[bucket[0]]
-        beat = np.floor(best.floor() / count)
-        cosine = (beat - 0.5) / np.maximum(asked_lengths * longest, 1e-300)
-        alive = np.flatnonzero((cosine <= 1) | (beat <= 0))
-        steep = (cosine[alive] > STEEP) & (beat[alive] > 0)
-        by_length = alive[~steep]
-        if len(by_length):
-            least = np.where(beat[by_length] > 0, (beat[by_length] - 0.5) / np.maximum(asked_lengths[by_length], 1e-300), 0)
-            long_enough = bucket[:int((lengths[bucket] >= least.min()).sum())]
-            if len(long_enough):
-                best.offer(by_length, queries[by_length] @ vectors[long_enough].T * count - long_enough, long_enough)
-        by_angle = alive[steep]
-        if len(by_angle):
-            slack = np.arccos(np.minimum(cosine[by_angle], 1)) + 1e-7
-            low, high = np.cos(np.minimum(at_focus[by_angle] + slack, np.pi)), np.cos(np.maximum(at_focus[by_angle] - slack, 0))
-            unit = (vectors[bucket] / np.maximum(lengths[bucket, None], 1e-300)).T[focus[by_angle]]
-            row, column = np.nonzero((unit >= low[:, None] - 1e-9) & (unit <= high[:, None] + 1e-9))
-            keys = np.full(unit.shape, -np.inf)
-            keys[row, column] = (queries[by_angle[row]] * vectors[bucket[column]]).sum(axis=1) * count - bucket[column]
-            best.offer(by_angle, keys, bucket)
-    return best.hits()
+
+    def search(queries: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+        asked_lengths = np.sqrt((queries ** 2).sum(axis=1))
+        focus = np.abs(queries).argmax(axis=1)
+        at_focus = np.arccos(np.clip(queries[np.arange(len(queries)), focus] / np.maximum(asked_lengths, 1e-300), -1, 1))
+        # One number orders by product, then by place; it stays a whole number below 2^53.
+        best = Best(len(queries), wanted)
+        for start in range(0, count, BUCKET):
+            bucket = order[start:start + BUCKET]
+            longest = lengths[bucket[0]]
+            beat = np.floor(best.floor() / count)
+            cosine = (beat - 0.5) / np.maximum(asked_lengths * longest, 1e-300)
+            alive = np.flatnonzero((cosine <= 1) | (beat <= 0))
+            steep = (cosine[alive] > STEEP) & (beat[alive] > 0)
+            by_length = alive[~steep]
+            if len(by_length):
+                least = np.where(beat[by_length] > 0, (beat[by_length] - 0.5) / np.maximum(asked_lengths[by_length], 1e-300), 0)
+                long_enough = bucket[:int((lengths[bucket] >= least.min()).sum())]
+                if len(long_enough):
+                    best.offer(by_length, queries[by_length] @ vectors[long_enough].T * count - long_enough, long_enough)
+            by_angle = alive[steep]
+            if len(by_angle):
+                slack = np.arccos(np.minimum(cosine[by_angle], 1)) + 1e-7
+                low, high = np.cos(np.minimum(at_focus[by_angle] + slack, np.pi)), np.cos(np.maximum(at_focus[by_angle] - slack, 0))
+                unit = (vectors[bucket] / np.maximum(lengths[bucket, None], 1e-300)).T[focus[by_angle]]
+                row, column = np.nonzero((unit >= low[:, None] - 1e-9) & (unit <= high[:, None] + 1e-9))
+                keys = np.full(unit.shape, -np.inf)
+                keys[row, column] = (queries[by_angle[row]] * vectors[bucket[column]]).sum(axis=1) * count - bucket[column]
+                best.offer(by_angle, keys, bucket)
+        return best.hits()
+
+    return search
 
 
 def largest_products(vectors: DataFrame, queries: DataFrame, wanted: int = 5) -> DataFrame:
@@ -64,7 +69,7 @@ def largest_products(vectors: DataFrame, queries: DataFrame, wanted: int = 5) ->
         return (rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<double>").alias("vector"))
                 .where(usable("vector")))
 
-    found = search_in_blocks(cleaned(vectors), cleaned(queries), wanted, bucket_search)
+    found = search_in_blocks(cleaned(vectors), cleaned(queries), wanted, bucket_index)
     return found.withColumn("score", F.col("score").cast("long"))
 
 

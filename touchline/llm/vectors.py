@@ -10,13 +10,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.common import materialised
+from touchline.llm.common import in_slices, materialised
 
 SHARD = 8_192
-QUERY_BLOCK = 8_192
+QUERY_BLOCK = 262_144
+QUERIES_AT_ONCE = 8_192
+UNIT = ["length", "shard", "block"]
 
-# (distinct vectors in order of their smallest id, queries, wanted) -> (query index, vector index) of hits
-Search = Callable[[np.ndarray, np.ndarray, int], tuple[np.ndarray, np.ndarray]]
+# (queries, wanted) -> (query index, vector index) of hits
+Search = Callable[[np.ndarray, int], tuple[np.ndarray, np.ndarray]]
+# Makes one shard ready to be searched; gets its distinct vectors in order of their smallest id.
+Index = Callable[[np.ndarray], Search]
 
 
 def usable(vector: str | Column) -> Column:
@@ -56,47 +60,70 @@ class Best:
         return query, self.found[query, place]
 
 
-def search_in_blocks(vectors: DataFrame, queries: DataFrame, wanted: int, search: Search) -> DataFrame:
+class Shard:
+    """Vectors of one length, indexed once and then searched for one batch of queries after another."""
+
+    def __init__(self, rows: pa.Table, index: Index):
+        ids, vectors = rows.column("vec_id").to_numpy(), matrix(rows.column("vector")) + 0.0
+        order = np.argsort(ids, kind="stable")
+        ids, vectors = ids[order], vectors[order]
+        _, first, group = np.unique(vectors.view(f"V{8 * vectors.shape[1]}").ravel(), return_index=True, return_inverse=True)
+        by_first = np.argsort(first)
+        place = np.empty_like(by_first)
+        place[by_first] = np.arange(len(first))
+        self.distinct = vectors[first[by_first]]
+        self.copies = pd.DataFrame({"at": place[group.ravel()], "vec_id": ids})
+        self.search = index(self.distinct)
+
+    def nearest(self, queries: pa.Table, wanted: int) -> pa.RecordBatch:
+        asked_ids, asked = queries.column("vec_id").to_numpy(), matrix(queries.column("vector"))
+        query, at = self.search(asked, wanted + 1)
+        score = (asked[query] * self.distinct[at]).sum(axis=1)
+        copies = self.copies[self.copies.groupby("at").cumcount() <= wanted]
+        found = pd.DataFrame({"query_id": asked_ids[query], "at": at, "score": score}).merge(copies, on="at")
+        found = found[found["query_id"] != found["vec_id"]].sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+        found = found.groupby("query_id").head(wanted)
+        return pa.RecordBatch.from_arrays([pa.array(found["query_id"], pa.int64()), pa.array(found["vec_id"], pa.int64()),
+                                           pa.array(found["score"], pa.float64())], ["query_id", "vec_id", "score"])
+
+
+def search_in_blocks(vectors: DataFrame, queries: DataFrame, wanted: int, index: Index) -> DataFrame:
     """For each query the ``wanted`` other vectors with the largest inner product.
 
     Both tables hold vec_id and vector (array of doubles).  Returns query_id, rank from 1, vec_id
-    and score, ties to the smaller vec_id.  Every shard of vectors meets every block of queries;
-    both are of bounded size, and only vectors of one length are compared.  Within a shard equal
-    vectors are searched once, so thousands of copies cost no more than one.
+    and score, ties to the smaller vec_id.  Every shard of vectors meets every block of queries, and
+    only vectors of one length are compared.  A shard is of bounded size and comes first; its queries
+    follow in batches, so it is indexed once for a whole block.  Within a shard equal vectors are
+    searched once, so thousands of copies cost no more than one.  Rows with the vec_id of a query are
+    not among its results.
     """
     vectors, queries = materialised(vectors), materialised(queries)
     shards, blocks = 1 + vectors.count() // SHARD, 1 + queries.count() // QUERY_BLOCK
 
-    def spread(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-        return rows.select("vec_id", "vector", F.size("vector").alias("length"),
+    def spread(rows: DataFrame, asked: int, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
+        return rows.select("vec_id", "vector", F.lit(asked).alias("asked"), F.size("vector").alias("length"),
                            F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).alias(own),
                            F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_count - 1).cast("long"))).alias(other))
 
-    def meet(left: pa.Table, right: pa.Table) -> pa.Table:
-        found = pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        if left.num_rows and right.num_rows:
-            ids, rows = left.column("vec_id").to_numpy(), matrix(left.column("vector")) + 0.0
-            order = np.argsort(ids, kind="stable")
-            ids, rows = ids[order], rows[order]
-            _, first, group = np.unique(rows.view(f"V{8 * rows.shape[1]}").ravel(), return_index=True, return_inverse=True)
-            by_first = np.argsort(first)
-            place = np.empty_like(by_first)
-            place[by_first] = np.arange(len(first))
-            distinct = rows[first[by_first]]
-            copies = pd.DataFrame({"at": place[group.ravel()], "vec_id": ids})
-            copies = copies[copies.groupby("at").cumcount() <= wanted]
-            asked_ids, asked = right.column("vec_id").to_numpy(), matrix(right.column("vector"))
-            query, at = search(distinct, asked, wanted + 1)
-            score = (asked[query] * distinct[at]).sum(axis=1)
-            found = pd.DataFrame({"query_id": asked_ids[query], "at": at, "score": score}).merge(copies, on="at")
-            found = found[found["query_id"] != found["vec_id"]].sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
-            found = found.groupby("query_id").head(wanted)
-        return pa.table({"query_id": pa.array(found["query_id"], pa.int64()), "vec_id": pa.array(found["vec_id"], pa.int64()),
-                         "score": pa.array(found["score"], pa.float64())})
-
-    keys = ["length", "shard", "block"]
-    near = (spread(vectors, "shard", shards, "block", blocks).groupBy(*keys)
-            .cogroup(spread(queries, "block", blocks, "shard", shards).groupBy(*keys))
-            .applyInArrow(meet, "query_id long, vec_id long, score double"))
+    def meet(batches):
+        unit, waiting, shard = None, [], None
+        for batch in in_slices(batches, QUERIES_AT_ONCE):
+            marks = np.column_stack([batch.column(name).to_numpy() for name in [*UNIT, "asked"]])
+            edges = [0, *(np.flatnonzero((marks[1:] != marks[:-1]).any(axis=1)) + 1), len(marks)]
+            for start, end in zip(edges, edges[1:], strict=False):
+                rows, (*here, asked) = batch.slice(start, end - start), marks[start]
+                if here != unit:
+                    unit, waiting, shard = here, [], None
+                if not asked:
+                    waiting.append(rows)
+                elif waiting or shard:
+                    if waiting:
+                        shard, waiting = Shard(pa.Table.from_batches(waiting), index), []
+                    yield shard.nearest(pa.Table.from_batches([rows]), wanted)
+
+    near = (spread(vectors, 0, "shard", shards, "block", blocks)
+            .unionByName(spread(queries, 1, "block", blocks, "shard", shards))
+            .repartition(*UNIT).sortWithinPartitions(*UNIT, "asked")
+            .mapInArrow(meet, "query_id long, vec_id long, score double"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return near.withColumn("rank", rank).where(F.col("rank") <= wanted).select("query_id", "rank", "vec_id", "score")

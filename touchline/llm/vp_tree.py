@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.common import table
-from touchline.llm.vectors import Best, search_in_blocks, usable
+from touchline.llm.vectors import Best, Search, search_in_blocks, usable
 
 LEAF = 128
 
@@ -36,8 +36,8 @@ def grow(space: np.ndarray, node: Node, random: np.random.Generator) -> Node:
     return node
 
 
-def tree_search(vectors: np.ndarray, queries: np.ndarray, wanted: int, factor: float) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors with the largest inner products, found as nearest neighbours.
+def tree_index(vectors: np.ndarray, factor: float) -> Search:
+    """A tree that finds the vectors with the largest inner products as nearest neighbours.
 
     One more coordinate gives all vectors the same length and is zero for queries; then the largest
     inner product is the smallest distance, and the triangle inequality holds.  A subtree is skipped
@@ -48,30 +48,34 @@ def tree_search(vectors: np.ndarray, queries: np.ndarray, wanted: int, factor: f
     reach = squares.max()
     space = np.column_stack([vectors, np.sqrt(np.maximum(reach - squares, 0))])
     root = grow(space, Node(np.arange(len(vectors))), np.random.default_rng(len(vectors)))
-    lengths = (queries ** 2).sum(axis=1) + reach
-    best = Best(len(queries), wanted)
-
-    def distance(asked: np.ndarray, products: np.ndarray) -> np.ndarray:
-        return np.sqrt(np.maximum(lengths[asked] - 2 * products, 0))
-
-    def visit(node: Node, asked: np.ndarray) -> None:
-        if not len(asked):
-            return
-        if not node.children:
-            best.offer(asked, queries[asked] @ vectors[node.points].T, node.points)
-            return
-        away = distance(asked, queries[asked] @ vectors[node.vantage])
-        inner, outer = node.children
-        inside = away < (inner.farthest + outer.nearest) / 2
-        # Every query goes to its own side first, which tells it how near the other must be.
-        for first, second, own in ((inner, outer, inside), (outer, inner, ~inside)):
-            mine, mine_away = asked[own], away[own]
-            visit(first, mine)
-            least = np.maximum(np.maximum(mine_away - second.farthest, second.nearest - mine_away), 0)
-            visit(second, mine[least * factor <= distance(mine, best.floor()[mine]) + 1e-9])
-
-    visit(root, np.arange(len(queries)))
-    return best.hits()
+
+    def search(queries: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+        lengths = (queries ** 2).sum(axis=1) + reach
+        best = Best(len(queries), wanted)
+
+        def distance(asked: np.ndarray, products: np.ndarray) -> np.ndarray:
+            return np.sqrt(np.maximum(lengths[asked] - 2 * products, 0))
+
+        def visit(node: Node, asked: np.ndarray) -> None:
+            if not len(asked):
+                return
+            if not node.children:
+                best.offer(asked, queries[asked] @ vectors[node.points].T, node.points)
+                return
+            away = distance(asked, queries[asked] @ vectors[node.vantage])
+            inner, outer = node.children
+            inside = away < (inner.farthest + outer.nearest) / 2
+            # Every query goes to its own side first, which tells it how near the other must be.
+            for first, second, own in ((inner, outer, inside), (outer, inner, ~inside)):
+                mine, mine_away = asked[own], away[own]
+                visit(first, mine)
+                least = np.maximum(np.maximum(mine_away - second.farthest, second.nearest - mine_away), 0)
+                visit(second, mine[least * factor <= distance(mine, best.floor()[mine]) + 1e-9])
+
+        visit(root, np.arange(len(queries)))
+        return best.hits()
+
+    return search
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, wanted: int = 20, factor: float = 1.2) -> DataFrame:
@@ -84,7 +88,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, wanted: int = 20, fa
         return (rows.where(usable("embedding") & F.exists("embedding", lambda x: x != 0))
                 .select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")))
 
-    return search_in_blocks(cleaned(vectors), cleaned(queries), wanted, lambda v, q, k: tree_search(v, q, k, factor))
+    return search_in_blocks(cleaned(vectors), cleaned(queries), wanted, lambda v: tree_index(v, factor))
 
 
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
