@@ -58,9 +58,29 @@ class KeyedTable:
         both = stored.unionByName(changes.select(*self.schema.fieldNames()))
         self._write(feeds.keep_last(both, self.spec.key, order="sent", partition=()), version, number)
 
-    def rows(self) -> DataFrame:
-        """The latest version, in stored layout."""
-        return self._read(list(self.version(self.versions()[-1])["buckets"].values())).select(*self.spec.columns)
+    def rows(self, number: int | None = None) -> DataFrame:
+        """A version, or else the latest, in stored layout."""
+        version = self.version(self.versions()[-1] if number is None else number)
+        return self._read(list(version["buckets"].values())).select(*self.spec.columns)
+
+    def changes(self, since: int | None, until: int) -> DataFrame:
+        """What the table gained (``n`` is 1) and lost (-1) between two versions, in stored layout.
+
+        An updated row is lost as it was and gained as it is.  Ranges that share their folder are not
+        read.  Without ``since`` every row is a gain.
+        """
+        before = {} if since is None else self.version(since)["buckets"]
+        after = self.version(until)["buckets"]
+
+        def signed(these: dict, others: dict, sign: int) -> DataFrame:
+            rows = self._read([folder for bucket, folder in these.items() if others.get(bucket) != folder])
+            return rows.select(*self.spec.columns, F.lit(sign).cast("long").alias("n"))
+
+        gained = signed(after, before, 1)
+        if since is None:
+            return gained
+        # Rows that a range merely carried over cancel out.
+        return (signed(before, after, -1).union(gained).groupBy(*self.spec.columns).agg(F.sum("n").alias("n")).where("n != 0"))
 
     def _bucket(self, version: dict) -> Column:
         return F.floor((F.col(self.spec.key) - version["low"]) / F.lit(version["width"]))

@@ -91,7 +91,7 @@ def player_profile_changes_stream(spark: SparkSession, root: str, work: str | No
     return changes
 
 
-def _merged(spark: SparkSession, root: str, spec: EntitySpec, work: str) -> DataFrame:
+def merged_table(spark: SparkSession, root: str, spec: EntitySpec, work: str) -> KeyedTable:
     """The stored table with the last line of the latest snapshot for every key that a line names.
 
     Each call reads new files only and rewrites only the key ranges that they touch.
@@ -107,23 +107,23 @@ def _merged(spark: SparkSession, root: str, spec: EntitySpec, work: str) -> Data
 
     (stream_feed(spark, root, spec).writeStream.foreachBatch(merge).option("checkpointLocation", f"{work}/checkpoints/{spec.feed}")
      .trigger(availableNow=True).start().awaitTermination())
-    return table.rows()
+    return table
 
 
 def stat_feed_upsert_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Stored stats merged with every stat snapshot, last line and latest snapshot winning."""
-    return _merged(spark, root, STATS, work or new_run_dir(spark, "stat_feed_upsert_stream"))
+    return merged_table(spark, root, STATS, work or new_run_dir(spark, "stat_feed_upsert_stream")).rows()
 
 
 def live_league_table_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Season standings kept current as match snapshots arrive (corrections retract old results)."""
-    return league.league_table(_merged(spark, root, MATCHES, work or new_run_dir(spark, "live_league_table_stream")))
+    return league.league_table(merged_table(spark, root, MATCHES, work or new_run_dir(spark, "live_league_table_stream")).rows())
 
 
 def running_top_scorers_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """The top-scorer list over players and stats merged with every snapshot."""
     work = work or new_run_dir(spark, "running_top_scorers_stream")
-    return analytics.top_scorers(_merged(spark, root, STATS, work), _merged(spark, root, PLAYERS, work))
+    return analytics.top_scorers(*(merged_table(spark, root, spec, work).rows() for spec in (STATS, PLAYERS)))
 
 
 def card_violation_alerts_stream(spark: SparkSession, root: str, trigger: dict | None = None,
