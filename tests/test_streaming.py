@@ -130,6 +130,20 @@ def test_feed_without_the_last_snapshot(spark, small, tmp_path):
     assert 3 in {r.snapshot_id for r in jobs.late_stat_lines_stream(spark, folder).collect()}
 
 
+def test_feed_volume_over_several_deliveries(spark, small, tmp_path):
+    folder, work = str(tmp_path / "in"), str(tmp_path / "work")
+    feeds = ["team_feed", "player_feed", "match_feed", "stat_feed", "transfer_feed"]
+    for snapshots in ([1, 2], [2, 3], [1]):
+        # Snapshots that come again hold known keys, which count once.
+        _deliver(spark, small, folder, feeds, snapshots, parts=2)
+        got = jobs.feed_volume_by_snapshot_stream(spark, folder, work=work)
+    once = {row[:2]: row for row in rows_of(jobs.feed_volume_by_snapshot_stream(spark, small))}
+    times = {1: 2, 2: 2, 3: 1}
+    assert {row[:2]: row for row in rows_of(got)} == {
+        (feed, s): (feed, s, ts, times[s] * lines, times[s] * rejected, keys) for (feed, s), (_, _, ts, lines, rejected, keys) in once.items()}
+    assert len(once) == 15
+
+
 def test_refresh_waits_for_the_whole_snapshot(spark, small, tmp_path):
     folder, work = str(tmp_path / "in"), str(tmp_path / "work")
     _stored(spark, small, folder)

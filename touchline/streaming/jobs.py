@@ -9,7 +9,8 @@ files or when these came.
 
 from __future__ import annotations
 
-from functools import reduce
+import uuid
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,8 +19,9 @@ from touchline.operators import quality
 from touchline.plans import analytics, league, refresh
 from touchline.plans.profile import PROFILE_COLUMNS, player_profile
 from touchline.schemas import ENTITIES, MATCHES, PLAYERS, STATS, EntitySpec
-from touchline.session import new_run_dir
+from touchline.session import concurrently, new_run_dir
 from touchline.sources import feeds as feedlib
+from touchline.sources import sinks
 from touchline.sources.keyed_tables import KeyedTable
 from touchline.sources.tables import read_table
 from touchline.streaming.snapshots import arrived, stream_feed
@@ -169,17 +171,46 @@ def late_stat_lines_stream(spark: SparkSession, root: str, grace_days: int = 7,
     return spark.read.schema(late.schema).parquet(folder)
 
 
+def _counted(spark: SparkSession, root: str, spec: EntitySpec, work: str) -> DataFrame:
+    """Counts of one feed's lines by snapshot, from what each batch of new files added.
+
+    A batch compares its keys with those that earlier batches met in the same snapshots.  It counts
+    with its marker, so one that stopped half-way leaves no trace.
+    """
+    totals = "snapshot_id int, snapshot_ts timestamp, lines long, parsed long, distinct_keys long"
+    keys = "snapshot_id int, key long, parsed long, known boolean"
+
+    def counted(name: str, schema: str) -> DataFrame:
+        markers = [f"{work}/batches/{number}" for number in sinks.list_dir(spark, f"{work}/batches")]
+        folders = [f"{sinks.read_marker(spark, marker)}/{name}" for marker in markers]
+        return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+    def count(batch: DataFrame, number: int) -> None:
+        if sinks.read_marker(spark, f"{work}/batches/{number}") is not None:
+            return
+        folder = f"{work}/counts/{uuid.uuid4().hex}"
+        lines = batch.groupBy("snapshot_id").agg(F.max("snapshot_ts").alias("snapshot_ts"), F.count(F.lit(1)).alias("lines"))
+        known = counted("keys", keys).where(~F.col("known")).select("snapshot_id", "key", F.lit(True).alias("known"))
+        (feedlib.ingest(batch, spec).groupBy("snapshot_id", F.col(spec.key).alias("key")).agg(F.count(F.lit(1)).alias("parsed"))
+         .join(known, ["snapshot_id", "key"], "left").withColumn("known", F.col("known").isNotNull()).write.parquet(f"{folder}/keys"))
+        parsed = (spark.read.schema(keys).parquet(f"{folder}/keys").groupBy("snapshot_id")
+                  .agg(F.sum("parsed").alias("parsed"), F.count_if(~F.col("known")).alias("distinct_keys")))
+        lines.join(parsed, "snapshot_id", "left").write.parquet(f"{folder}/totals")
+        sinks.write_marker(spark, f"{work}/batches/{number}", folder)
+
+    (stream_feed(spark, root, spec).writeStream.foreachBatch(count).option("checkpointLocation", f"{work}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    sums = {name: F.coalesce(F.sum(name), F.lit(0)) for name in ("lines", "parsed", "distinct_keys")}
+    return (counted("totals", totals).groupBy("snapshot_id")
+            .agg(F.max("snapshot_ts").alias("snapshot_ts"), sums["lines"].alias("lines"),
+                 (sums["lines"] - sums["parsed"]).alias("rejected"), sums["distinct_keys"].alias("distinct_keys"))
+            .select(F.lit(spec.feed).alias("feed"), "*"))
+
+
 def feed_volume_by_snapshot_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Per feed and snapshot: lines, rejected lines and distinct parsed keys; absent feeds have no row."""
-    lines = arrived(spark, root, list(ENTITIES), work or new_run_dir(spark, "feed_volume_by_snapshot_stream"))
-    parts = []
-    for spec in ENTITIES:
-        raw = lines[spec.feed]
-        total = raw.groupBy("snapshot_id").agg(F.max("snapshot_ts").alias("snapshot_ts"), F.count(F.lit(1)).alias("lines"))
-        good = feedlib.ingest(raw, spec).groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("parsed"),
-                                                                   F.count_distinct(spec.key).alias("distinct_keys"))
-        parts.append(total.join(good, on="snapshot_id", how="left").select(
-            F.lit(spec.feed).alias("feed"), "snapshot_id", "snapshot_ts", "lines",
-            (F.col("lines") - F.coalesce("parsed", F.lit(0))).alias("rejected"),
-            F.coalesce("distinct_keys", F.lit(0)).cast("long").alias("distinct_keys")))
-    return reduce(DataFrame.unionByName, parts)
+    """Per feed and snapshot: lines, rejected lines and distinct parsed keys; absent feeds have no row.
+
+    Running counts: each call reads new files only.
+    """
+    work = work or new_run_dir(spark, "feed_volume_by_snapshot_stream")
+    return reduce(DataFrame.unionByName, concurrently(*[partial(_counted, spark, root, spec, f"{work}/{spec.feed}") for spec in ENTITIES]))
