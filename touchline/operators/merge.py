@@ -13,8 +13,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.session import ensure_checkpoint_dir
+
 DELETED = "Deleted"
 UPDATED = "Updated"
+RANGE_WIDTH = 1_000
+# One number each, so at most a few MB are sent to every executor.
+BROADCAST_RANGES = 500_000
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
@@ -55,6 +60,38 @@ def change_history(stored: DataFrame, incoming: DataFrame, key: str, change_time
             .select(*stored.columns, "operation", change_time.alias("change_time")))
 
 
+def _digests(rows: DataFrame, key: str, width: int) -> DataFrame:
+    """One row per key range that holds rows: how many, and two digests of all their values."""
+    # A hash skips nulls, so it also takes in which values are missing.
+    values = [*rows.columns, *[F.col(c).isNull() for c in rows.columns]]
+    return rows.groupBy(_range(key, width)).agg(
+        F.count(F.lit(1)).alias("n"), *[F.bit_xor(F.xxhash64(F.lit(seed), *values)).alias(f"digest_{seed}") for seed in (1, 2)])
+
+
+def _range(key: str, width: int) -> Column:
+    return (F.col(key) - F.pmod(F.col(key), F.lit(width))).alias("first_key")
+
+
+def in_changed_ranges(stored: DataFrame, incoming: DataFrame, key: str, width: int = RANGE_WIDTH) -> tuple[DataFrame, DataFrame]:
+    """Both tables without the key ranges in which they are equal.
+
+    For large tables of which a snapshot repeats most rows unchanged.  Digests of ``width`` whole-number
+    keys at a time are compared first, and only the rows of differing ranges remain to be joined.
+    Each table is read twice, but equal rows are never shuffled.  Needs one row per key on each side;
+    rows without a key are left out.
+    """
+    ensure_checkpoint_dir(stored.sparkSession)
+    incoming = incoming.select(*stored.columns)
+    digests = _digests(stored, key, width).union(_digests(incoming, key, width))
+    # Equal ranges give two equal rows.
+    changed = (digests.groupBy(*digests.columns).count().where("count = 1 AND first_key IS NOT NULL")
+               .select("first_key").distinct().checkpoint())
+    found = F.broadcast(changed) if changed.count() <= BROADCAST_RANGES else changed
+    left, right = (rows.withColumn("first_key", _range(key, width)).join(found, "first_key", "left_semi").drop("first_key")
+                   for rows in (stored, incoming))
+    return left, right
+
+
 def changed_columns(stored: DataFrame, incoming: DataFrame, key: str,
                     compare: list[str] | None = None) -> DataFrame:
     """For each key present on both sides with differences, the changed column names."""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from touchline.operators import merge, quality
 from touchline.schemas import ENTITIES, MATCHES, PLAYERS, RECORD_COUNT_ORDER, STATS, TEAMS, \
     TRANSFERS, EntitySpec
+from touchline.session import ensure_checkpoint_dir
 from touchline.sources import feeds
 from touchline.sources.tables import read_table
 
@@ -109,6 +110,19 @@ def player_change_history(spark: SparkSession, root: str,
                                 feeds.snapshot_time(feed, snapshot_id))
 
 
+def team_change_history(spark: SparkSession, root: str, snapshot_id: int = DEFAULT_SNAPSHOT,
+                        width: int = merge.RANGE_WIDTH) -> DataFrame:
+    """Old image of each stored team the snapshot deletes or updates.
+
+    Extracts of teams repeat nearly all rows, so only key ranges whose digests differ are joined.
+    """
+    feed = _feed(spark, root, TEAMS)
+    ensure_checkpoint_dir(spark)
+    incoming = feeds.incoming(feed, TEAMS, snapshot_id).checkpoint()
+    stored, sent = merge.in_changed_ranges(read_table(spark, root, "teams"), incoming, "team_id", width)
+    return merge.change_history(stored, sent, "team_id", feeds.snapshot_time(feed, snapshot_id))
+
+
 def player_changed_columns(spark: SparkSession, root: str,
                            snapshot_id: int = DEFAULT_SNAPSHOT) -> DataFrame:
     """For each updated player, the names of the columns that changed."""
