@@ -26,6 +26,14 @@ def test_matches_equal_all_pairs(spark, size):
     assert {tuple(row)[:2]: row["similarity"] for row in found} == pytest.approx(want)
 
 
+def test_no_register_is_sent_to_all_executors(spark):
+    root = os.path.join(data_root(), "sf0.001")
+    plan = registers.rekeyed_players(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 1
+    # Only the table of pieces is, once for each register.
+    assert plan.count("BroadcastHashJoin") == 2
+
+
 def test_pieces_of_names():
     assert registers.pieces_of("  José  DA ") == registers.pieces_of("da José") == [" da", " jo", "da ", "jos", "ose", "se "]
     assert registers.pieces_of("A") == [" a "] and registers.pieces_of(" ́ ") == registers.pieces_of(None) == []
