@@ -31,7 +31,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document goes in sequences of 4096 tokens."""
+    """The token ids of each piece of each document, and its place in sequences of 4096 tokens."""
     return packing.pack_documents(docs, packing.default_tokenizer())
 
 

@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.common import in_slices, kept, materialised, table
+from touchline.llm.common import in_slices, kept, table
 from touchline.llm.tokens import WordIds
+from touchline.session import new_run_dir
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 RANKED_TOGETHER = 2_000
@@ -175,8 +176,12 @@ def pack(items: DataFrame, key: list[str], capacity: int = 4096) -> DataFrame:
     reaches the driver; the plan made from it is as bounded and is joined to ranked items.
     Items of one length are ranked in many groups, so a common length does not fill one task.
     An empty table gives an empty result.
+
+    Items are written to Parquet first, which packs token ids closely and lets the histogram leave them out.
     """
-    spark, items = items.sparkSession, materialised(items)
+    spark, folder = items.sparkSession, new_run_dir(items.sparkSession, "packing")
+    items.write.parquet(folder)
+    items = spark.read.schema(items.schema).parquet(folder)
     counts = {row["length"]: row["count"] for row in items.groupBy("length").count().collect()}
     plan = spark.createDataFrame(packing_plan(counts, capacity),
                                  "length long, first_rank long, items long, first_sequence long, offset long")
@@ -193,14 +198,14 @@ def pack(items: DataFrame, key: list[str], capacity: int = 4096) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Place every document's token pieces; the ids are kept as their CRC-32."""
-    pieces = token_pieces(docs, tokenizer).withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
-    return pack(pieces, ["doc_id", "piece"])
+    """Every document's token pieces with their ids and their places, so each sequence can be read off by offset."""
+    return pack(token_pieces(docs, tokenizer), ["doc_id", "piece"])
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Sequences of at most 4096 tokens that hold all documents, each cut only if it is longer."""
-    return pack_documents(table(spark, root, "documents"), default_tokenizer())
+    """Sequences of at most 4096 tokens that hold all documents, each cut only if it is longer; ids as their CRC-32."""
+    pieces = token_pieces(table(spark, root, "documents"), default_tokenizer())
+    return pack(pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32"), ["doc_id", "piece"])
 
 
 def default_tokenizer() -> str:
