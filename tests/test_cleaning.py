@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from touchline.operators import quality
 from touchline.plans import cleaning
 from touchline.plans.reference_sql import statement
 from tests.helpers import assert_same_rows, rows_of
@@ -78,3 +79,12 @@ def test_snapshot_against_itself_has_no_update(spark, sf001):
     stored = spark.read.parquet(f"{sf001}/players.parquet")
     hist = merge.change_history(stored, stored, "player_id", F.current_timestamp())
     assert hist.count() == 0
+
+
+def test_column_profile_groups_each_column_alone(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, None), (None, "a"), (2, "b")], "x int, y string")
+    profile = quality.column_profile(rows, "t")
+    assert sorted(rows_of(profile)) == [("t", "x", 4, 1, 2), ("t", "y", 4, 1, 2)]
+    assert sorted(rows_of(quality.column_profile(rows.limit(0), "t"))) == [("t", "x", 0, 0, 0), ("t", "y", 0, 0, 0)]
+    # An Expand node copies every row once for each column.
+    assert "Expand" not in profile._jdf.queryExecution().executedPlan().toString()

@@ -121,18 +121,16 @@ def record_counts(pairs: Sequence[tuple[str, DataFrame, DataFrame]]) -> DataFram
 
 
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """Row, null and distinct counts for every column of ``df`` in one aggregate."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in df.columns:
-        aggs.append(F.count_if(F.col(c).isNull()).alias("_null_" + c))
-        aggs.append(F.count_distinct(F.col(c)).alias("_dist_" + c))
-    wide = df.agg(*aggs)
-    stack = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col("_null_" + c).alias("null_count"),
-                 F.col("_dist_" + c).alias("distinct_count"))
-        for c in df.columns]))
-    return wide.select(F.lit(table_name).alias("table_name"), F.col("_rows").alias("row_count"),
-                       stack.alias("s")).select(
-        "table_name", "s.column_name", "row_count",
-        F.col("s.null_count").cast("long").alias("null_count"),
-        F.col("s.distinct_count").cast("long").alias("distinct_count"))
+    """Row, null and distinct counts for every column of ``df``.
+
+    Every column is grouped by its own values alone.  Distinct counts of all columns in one aggregate
+    would copy each row once for every column and keep the values of all columns in memory together.
+    """
+    def profile(column: str) -> DataFrame:
+        values = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        total = F.coalesce(F.sum("n"), F.lit(0))
+        return values.agg(F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"), total.alias("row_count"),
+                          F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+                          F.count("value").alias("distinct_count"))
+
+    return reduce(DataFrame.unionByName, [profile(column) for column in df.columns])
