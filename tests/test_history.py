@@ -18,6 +18,9 @@ def test_released_rows_match_sql_and_join_their_tables(spark, request, which, tm
     table = spark.read.parquet(f"{tmp_path}/player_stats")
     assert table.where("player_known and quarantined").count() == released
     assert table.where("not player_known and not quarantined").isEmpty()
+    # Only players that weren't stored from the start are sent to the rows.
+    late = spark.read.parquet(f"{tmp_path}/late_players")
+    assert late.join(spark.read.parquet(f"{root}/players.parquet"), "player_id").isEmpty() and not late.isEmpty()
 
 
 def test_ratings_equal_a_plain_loop(spark, sf001):

@@ -2,38 +2,44 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import merge
+from touchline.plans import refresh
 from touchline.schemas import PLAYERS, STATS, TRANSFERS, EntitySpec
 from touchline.session import new_run_dir
 from touchline.sources import feeds
 from touchline.sources.tables import read_table
 
 
-def player_arrivals(players: DataFrame, feed: DataFrame) -> DataFrame:
-    """Per known player: whether it was ``stored`` from the start, and its first snapshot."""
-    stored = players.select("player_id", F.lit(True).alias("stored"), F.lit(None).cast("int").alias("snapshot_id"))
-    sent = feeds.ingest(feed, PLAYERS).select("player_id", F.lit(False).alias("stored"), "snapshot_id")
-    return (stored.unionByName(sent).groupBy("player_id")
-            .agg(F.bool_or("stored").alias("stored"), F.min("snapshot_id").alias("first_snapshot")))
+def late_players(spark: SparkSession, root: str) -> DataFrame:
+    """Players that a transfer or stat names but that were not stored from the start, with the first snapshot that sent them, if any."""
+    named = [rows.select("player_id") for spec in (TRANSFERS, STATS)
+             for rows in (read_table(spark, root, spec.name), feeds.ingest(read_table(spark, root, spec.feed), spec))]
+    sent = (feeds.ingest(read_table(spark, root, PLAYERS.feed), PLAYERS).groupBy("player_id")
+            .agg(F.min("snapshot_id").alias("first_snapshot")))
+    return (reduce(DataFrame.union, named).where(F.col("player_id").isNotNull()).distinct()
+            .join(read_table(spark, root, "players"), "player_id", "left_anti").join(sent, "player_id", "left"))
 
 
-def newest_versions(stored: DataFrame, feed: DataFrame, spec: EntitySpec) -> DataFrame:
-    """The latest parsed line of each key over all snapshots, else its stored row (snapshot_id null)."""
+def stored_and_latest(stored: DataFrame, feed: DataFrame, spec: EntitySpec) -> tuple[DataFrame, DataFrame]:
+    """The stored rows (snapshot_id null), and the latest parsed line of each key over all snapshots, which replaces them."""
     lines = feeds.ingest(feed, spec).withColumn("sent", F.struct("snapshot_id", "line_no"))
     latest = feeds.keep_last(lines, spec.key, order="sent", partition=()).select(*spec.columns, "snapshot_id")
-    return merge.upsert(stored.withColumn("snapshot_id", F.lit(None).cast("int")), latest, spec.key)
+    return stored.withColumn("snapshot_id", F.lit(None).cast("int")), latest
 
 
-def recheck(versions: DataFrame, arrivals: DataFrame) -> DataFrame:
+def recheck(versions: DataFrame, late: DataFrame) -> DataFrame:
     """Adds ``quarantined``, the player was unknown before the row's snapshot, and ``player_known`` by now."""
-    before = F.col("stored") | (F.col("first_snapshot") < F.col("snapshot_id"))
-    return (versions.join(arrivals, "player_id", "left")
-            .withColumn("quarantined", ~F.coalesce(before, F.lit(False)))
-            .withColumn("player_known", F.col("stored").isNotNull())
-            .drop("stored", "first_snapshot"))
+    stored = F.col("player_id").isNotNull() & F.col("_late").isNull()
+    before = stored | F.coalesce(F.col("first_snapshot") < F.col("snapshot_id"), F.lit(False))
+    return (versions.join(late.withColumn("_late", F.lit(True)), "player_id", "left")
+            .withColumn("quarantined", ~before)
+            .withColumn("player_known", stored | F.col("first_snapshot").isNotNull())
+            .drop("_late", "first_snapshot"))
 
 
 def release(spark: SparkSession, root: str, folder: str) -> DataFrame:
@@ -42,14 +48,18 @@ def release(spark: SparkSession, root: str, folder: str) -> DataFrame:
     Each table is split by ``player_known``: the part ``true`` is the table with the released rows
     added, the part ``false`` is its error table.
     """
-    # Read back from files, the players carry no partitioning that would keep a hot player in one task.
-    player_rows = player_arrivals(read_table(spark, root, "players"), read_table(spark, root, PLAYERS.feed))
-    player_rows.write.parquet(f"{folder}/arrivals")
-    arrivals, reports = spark.read.schema(player_rows.schema).parquet(f"{folder}/arrivals"), []
+    # Late players are few, so they can be sent to the rows, which then needn't be shuffled and sorted by player.
+    late_rows = late_players(spark, root)
+    late_rows.write.parquet(f"{folder}/late_players")
+    late, reports = spark.read.schema(late_rows.schema).parquet(f"{folder}/late_players"), []
     for spec in (TRANSFERS, STATS):
-        versions = newest_versions(read_table(spark, root, spec.name), read_table(spark, root, spec.feed), spec)
-        checked = recheck(versions, arrivals)
-        checked.write.partitionBy("player_known").parquet(f"{folder}/{spec.name}")
+        stored, latest = stored_and_latest(read_table(spark, root, spec.name), read_table(spark, root, spec.feed), spec)
+        never_sent = late.where(F.col("first_snapshot").isNull()).select("player_id")
+        checked = recheck(merge.upsert(stored, latest, spec.key), late)
+        lost = recheck(refresh.of_unknown_players(stored, latest, never_sent, spec.key).drop("reason"), late)
+        # Written one by one, the parts needn't be told apart by sorting all rows.
+        for known, rows in (("true", checked.where("player_known")), ("false", lost)):
+            rows.drop("player_known").write.parquet(f"{folder}/{spec.name}/player_known={known}")
         reports.append(spark.read.schema(checked.schema).parquet(f"{folder}/{spec.name}").where("quarantined").select(
             F.lit(spec.name).alias("source_table"), F.col(spec.key).alias("row_id"), "player_id", "snapshot_id",
             F.col("player_known").cast("boolean").alias("released")))
