@@ -7,7 +7,7 @@ import tempfile
 import pytest
 
 from touchline.schemas import PLAYERS
-from touchline.sources import feeds
+from touchline.sources import csv_files, feeds
 from touchline.sources.csv_files import read_records
 
 
@@ -86,3 +86,14 @@ def test_files_without_records(spark, tmp_path):
     assert read_records(spark, str(tmp_path), ["A"]).count() == 0
     (tmp_path / "c.csv").write_text("B,A\n1,2\n\n3\n")
     assert [tuple(row)[1:] for row in read_records(spark, str(tmp_path), ["A", "B"]).orderBy("_record").collect()] == [(1, "2", "1"), (3, None, "3")]
+
+
+def test_lines_are_counted_without_a_shuffle(spark, small_splits, tmp_path):
+    # Made-up lines.
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text("PlayerID,Name\n" + '1,"An\nna"\n2,Bo\n' * 1_000)
+    lines = csv_files._lines(spark, str(tmp_path))
+    assert "Exchange" not in lines._jdf.queryExecution().executedPlan().toString()
+    records = read_records(spark, str(tmp_path), ["PlayerID", "Name"])
+    assert records.groupBy("PlayerID", "Name").count().sort("PlayerID").collect() == [("1", "An\nna", 2_000), ("2", "Bo", 2_000)]
+    assert records.select("_file", "_record").distinct().count() == 4_000
