@@ -99,7 +99,7 @@ def _snapshot_lines(spark: SparkSession, files: DataFrame, snapshot_id: int) ->
         lines[spec.feed] = spark.createDataFrame([], spec.feed_schema)
         if held:
             own = ranked.where(F.col("_feed") == spec.feed)
-            lines[spec.feed] = (spark.read.schema(_line_schema(spec)).parquet(*held).join(own, "_name")
+            lines[spec.feed] = (spark.read.schema(_line_schema(spec)).parquet(*held).join(F.broadcast(own), "_name")
                                 .withColumn("line_no", F.col("_rank") * F.lit(FILE_STRIDE) + F.col("_record"))
                                 .select(*spec.feed_schema.fieldNames()))
     return lines
@@ -110,7 +110,8 @@ def _changes(spark: SparkSession, state: dict[str, DataFrame], attempt: str) ->
     parts = []
     for spec in ENTITIES:
         incoming = spark.read.schema(spec.schema).parquet(f"{attempt}/_incoming_{spec.name}")
-        found = merge.classify_changes(state[spec.name], incoming, spec.key, report_absent=False)
+        near, _ = merge.split_by_keys(state[spec.name], incoming, spec.key)
+        found = merge.classify_changes(near, incoming, spec.key, report_absent=False)
         parts.append(found.agg(F.lit(spec.name).alias("entity"), F.count_if(F.col("change") == "inserted").alias("inserted"),
                                F.count_if(F.col("change") == "updated").alias("updated")))
     return reduce(DataFrame.union, parts)
