@@ -13,7 +13,8 @@ from touchline.sources.tables import read_table
 def with_season(stats: DataFrame, matches: DataFrame) -> DataFrame:
     """Stats rows with a known match, tagged with the calendar year of the match."""
     seasons = matches.select("match_id", F.year("match_date").cast("int").alias("season"))
-    return stats.join(seasons, on="match_id", how="inner")
+    # Matches are few against the stats, so hashing them saves the memory that sorting the stats takes.
+    return stats.join(seasons.hint("shuffle_hash"), on="match_id", how="inner")
 
 
 def player_season_totals(stats: DataFrame, matches: DataFrame) -> DataFrame:
