@@ -17,7 +17,9 @@ from touchline.sources.tables import read_table, register_views
 CARDS_BY_POSITION = """
 select p.position, count(distinct s.player_id) as players,
        sum(s.yellow_cards) as yellow_cards, sum(s.red_cards) as red_cards
-from cleaned_player_stats s join cleaned_players p on p.player_id = s.player_id
+from (select player_id, sum(yellow_cards) as yellow_cards, sum(red_cards) as red_cards
+      from cleaned_player_stats group by player_id) s
+join cleaned_players p on p.player_id = s.player_id
 group by p.position
 """
 
